@@ -132,7 +132,10 @@ def time_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     for fam in ("numeric", "categorical"):
         frames.append(_family_rows(t, fam, [st.station_complete_columns(_station_groups(t, fam), fam)[-1]]))
     j = d.join(frames[1], KEY, "left").join(frames[2], KEY, "left")
-    ratio = lambda c: F.col("time_span") / (F.lit(1e-9) + F.col(c))
+
+    def ratio(c):
+        return F.col("time_span") / (F.lit(1e-9) + F.col(c))
+
     return j.select(KEY, ratio("active_ts_cnt").alias("time_per_TS"),
                     ratio("num_active_ts_cnt").alias("time_per_TS_num"),
                     ratio("cat_active_ts_cnt").alias("time_per_TS_cat"))
