@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from partflow.functions.names import KEY, LABEL, base_feature, parse, station_columns
 from partflow.jobs.common import labels, tables
@@ -41,10 +42,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def stage(spark: SparkSession, run_dir: str, name: str, build, partition_by: str | None = None) -> DataFrame:
     """Reads ``run_dir/name`` if it was written completely, otherwise builds and writes it."""
     path = f"{run_dir}/{name}"
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        w = build().write.mode("overwrite")
-        (w.partitionBy(partition_by) if partition_by else w).parquet(path)
-    return spark.read.parquet(path)
+    if not _exists(spark, f"{path}/table/_SUCCESS"):
+        df = build()
+        spark.createDataFrame([(df.schema.json(),)], "s string").coalesce(1).write.mode("overwrite").text(f"{path}/schema")
+        w = df.write.mode("overwrite")
+        (w.partitionBy(partition_by) if partition_by else w).parquet(f"{path}/table")
+    # The stored schema keeps partition columns typed (Parquet folders only hold text).
+    schema = T.StructType.fromJson(json.loads(spark.read.text(f"{path}/schema").first()[0]))
+    return spark.read.schema(schema).parquet(f"{path}/table")
 
 
 def write_json(spark: SparkSession, record: dict, path: str) -> None:
