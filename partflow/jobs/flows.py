@@ -8,6 +8,7 @@ a restarted flow resumes from the last written stage.
 from __future__ import annotations
 
 import json
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -203,7 +204,7 @@ SWEEP = [("base", {})] + [(f"max_depth={v}", {"max_depth": v}) for v in (4, 8, 1
 
 
 def parameter_sweep(spark: SparkSession, tables_dir: str, rounds: int = 40, patience: int = 10,
-                    parallelism: int = 4) -> DataFrame:
+                    parallelism: int | None = None) -> DataFrame:
     """Thirteen runs: the base setting, then one change at a time; early stopping on validation MCC."""
     t = tables(spark, tables_dir)
     df = _numeric_and_dates(t)
@@ -212,17 +213,20 @@ def parameter_sweep(spark: SparkSession, tables_dir: str, rounds: int = 40, pati
     train = vec.where(F.col("split") == "train").cache()
     base = bt.BoostParams(rounds=rounds)
     params = [base.with_(**change) for _, change in SWEEP]
-    models = bt.fit_many(train, params, parallelism)
+    models = bt.fit_many(train, params, parallelism or spark.sparkContext.defaultParallelism)
     out_dir = work_dir(spark, "parameter_sweep")
+    val = vec.where(F.col("split") == "val").cache()
     rows = []
     for (name, _), p, model in zip(SWEEP, params, models):
         fm = bt.attach(spark, model, features, f"{out_dir}/{name}/model", 0.0)
-        best = bt.best_mcc_by_round(fm.margins(vec), by=["split"]).where(F.col("split") == "val").orderBy("round").collect()
+        best = bt.best_mcc_by_round(fm.margins(val)).orderBy("round").collect()
         br, _ = bt.stop_round([(r["round"], r["mcc"]) for r in best], patience)
         rec = best[br]
-        rows.append((name, p.max_depth, p.min_child_weight, p.subsample, p.colsample, br, rec["mcc"], rec["threshold"]))
+        # Thresholds were found on margins; report them as probabilities.
+        th = 1.0 / (1.0 + math.exp(-2.0 * rec["threshold"]))
+        rows.append((name, p.max_depth, p.min_child_weight, p.subsample, p.colsample, br, rec["mcc"], th))
         bt.split_counts(fm.nodes).write.parquet(f"{out_dir}/{name}/importance")
-        io.append_run_record(spark.createDataFrame([(name, json.dumps(p.as_record()), br, rec["mcc"], rec["threshold"])],
+        io.append_run_record(spark.createDataFrame([(name, json.dumps(p.as_record()), br, rec["mcc"], th)],
                                                    "run_name string, params string, best_round int, best_mcc double, best_threshold double"),
                              f"{out_dir}/records")
     return spark.createDataFrame(rows, "run_name string, max_depth int, min_child_weight int, subsample double, "
@@ -230,7 +234,7 @@ def parameter_sweep(spark: SparkSession, tables_dir: str, rounds: int = 40, pati
 
 
 def shard_window_importance(spark: SparkSession, tables_dir: str, width: int = 6, step: int = 3, n: int = 24,
-                            rounds: int = 30, parallelism: int = 4) -> DataFrame:
+                            rounds: int = 30, parallelism: int | None = None) -> DataFrame:
     """Split-count importance of models trained on overlapping windows of consecutive shards."""
     t = tables(spark, tables_dir)
     df = _numeric_and_dates(t)
@@ -241,7 +245,7 @@ def shard_window_importance(spark: SparkSession, tables_dir: str, width: int = 6
     windows = [bt.sized(vec.where(F.col("shard").between(s, s + width - 1))) for s in starts]
     p = bt.BoostParams(rounds=rounds)
     from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism or spark.sparkContext.defaultParallelism) as pool:
         models = list(pool.map(lambda d: bt.fit(d, p), windows))
     out_dir = work_dir(spark, "shard_window_importance")
     frames = []
