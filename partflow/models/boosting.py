@@ -90,10 +90,11 @@ def fit(train: DataFrame, p: BoostParams) -> GBTClassificationModel:
     return classifier(p).fit(train)
 
 
-def fit_many(train: DataFrame, params: list[BoostParams], parallelism: int = 4) -> list[GBTClassificationModel]:
+def fit_many(train: DataFrame, params: list[BoostParams], parallelism: int | None = None) -> list[GBTClassificationModel]:
     """Fits several models on the same cached input as concurrent Spark jobs."""
     # Each fit is a chain of small jobs; Spark runs jobs from several threads side by side.
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    workers = parallelism or train.sparkSession.sparkContext.defaultParallelism
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         return list(pool.map(lambda q: fit(train, q), params))
 
 
