@@ -10,7 +10,7 @@ from partflow.jobs.common import date_columns, labels, part_spans, station_list,
 from partflow.operators import stations as st
 from partflow.operators.joins import full_outer_on_key, join_families as join_on_key, update_by_key
 from partflow.operators.neighbours import FILE_EDGE, id_gaps as gaps
-from partflow.sources.parts import FAMILIES, PartTables, distinct_parts
+from partflow.sources.parts import FAMILIES, PartTables, distinct_parts, distinct_wide_parts
 
 _TAG = {"date": "", "numeric": "num_", "categorical": "cat_"}
 
@@ -281,9 +281,9 @@ FROM c WHERE regexp_matches(column_name, '^L\\d+_S\\d+_[DF]\\d+$')"""
 
 def joined_families(t: PartTables, how: str = "inner") -> DataFrame:
     """The three families joined on Id, train and test stacked with ``is_train``."""
-    d = distinct_parts(t.stacked("date"))
-    n = distinct_parts(t.stacked("numeric", label=True)).drop("is_train")
-    c = distinct_parts(t.stacked("categorical")).drop("is_train")
+    d = distinct_wide_parts(t.stacked("date"))
+    n = distinct_wide_parts(t.stacked("numeric", label=True)).drop("is_train")
+    c = distinct_wide_parts(t.stacked("categorical")).drop("is_train")
     return join_on_key([d, n, c], how)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partflow.functions.names import KEY, LABEL, parse
+from partflow.functions.sqltext import ident
 
 FAMILIES = ("date", "numeric", "categorical")
 SPLITS = ("train", "test")
@@ -99,7 +100,8 @@ class PartTables:
             elif label:
                 df = df.withColumn(LABEL, F.lit(None).cast("int"))
                 cols = cols + [LABEL]
-            parts.append(df.select(*cols, F.lit(split == "train").alias("is_train")))
+            tag = "true" if split == "train" else "false"
+            parts.append(df.selectExpr(*[ident(c) for c in cols], f"{tag} AS is_train"))
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
@@ -107,6 +109,28 @@ def distinct_parts(df: DataFrame) -> DataFrame:
     """One row per Id.  Rows sharing an Id are exact copies, so keeping any is exact.
 
     Hashing on the key alone (not every column) keeps the exchange narrow and
-    lets later joins on ``Id`` reuse the same partitioning.
+    lets later joins on ``Id`` reuse the same partitioning.  Columns that a
+    later step does not use are pruned from the scan.
     """
     return df.dropDuplicates([KEY])
+
+
+def distinct_wide_parts(df: DataFrame) -> DataFrame:
+    """One row per Id, for steps that go on to use every column of a wide table.
+
+    The non-key columns travel as one struct under a single ``any_value``
+    instead of one aggregate buffer per column, which is several times faster
+    on tables with hundreds of columns.  The plan is a sort-based aggregate
+    with a partial (map-side) step, so a large group of copies collapses inside
+    each task before the shuffle, and the output stays hash-partitioned on
+    ``Id``.  The struct keeps every column, so the scan is not pruned: select
+    the needed columns first, or use :func:`distinct_parts`.
+    """
+    rest = [c for c in df.columns if c != KEY]
+    if not rest:
+        return df.distinct()
+    row = "any_value(struct(" + ", ".join(ident(c) for c in rest) + "))"
+    one = df.groupBy(KEY).agg(F.expr(row).alias("_row"))
+    if df.columns[0] == KEY:
+        return one.select(KEY, "_row.*")
+    return one.selectExpr(*[ident(c) if c == KEY else f"_row.{ident(c)} AS {ident(c)}" for c in df.columns])
