@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partflow.functions.names import members, station_no
+from partflow.functions.sqltext import ident
 
 MEASURES = ("start_date", "end_date", "time_span")
 
 
 def _arr(cols: list[str]) -> Column:
-    return F.array(*[F.col(c) for c in cols])
+    # One parsed SQL string rather than one Column object per member column.
+    return F.expr("array(" + ", ".join(ident(c) for c in cols) + ")")
 
 
 def null_count(cols: list[str]) -> Column:
