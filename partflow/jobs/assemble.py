@@ -312,3 +312,26 @@ SELECT Id, is_train, Response, StartTime,
   coalesce(Id - lag(Id) OVER wf, 9999999) AS id_diff_file, coalesce(Id - lead(Id) OVER wf, 9999999) AS id_diff_file_reverse,
   coalesce(Id - lag(Id) OVER wt, 9999999) AS id_diff_time, coalesce(Id - lead(Id) OVER wt, 9999999) AS id_diff_time_reverse
 FROM r WINDOW wf AS (ORDER BY is_train DESC, Id), wt AS (ORDER BY StartTime ASC NULLS LAST, Id)"""
+
+
+def time_order_id_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id gaps to the previous and next part in start-time order, train and test parts together.
+
+    Parts are those of the numeric tables; a part without a date row starts at
+    -1.  Ties in start time are ordered by Id.  The first and last part get the
+    edge value.  The order is global, so it runs through the bucketed scan.
+    """
+    t = tables(spark, tables_dir)
+    parts = distinct_parts(t.stacked("numeric", columns=[]))
+    parts = update_by_key(parts.withColumn("StartTime", F.lit(-1.0)), start_times(t), "StartTime", -1.0)
+    g = gaps(parts.select(KEY, "is_train", "StartTime"), ["StartTime", KEY], edge=FILE_EDGE,
+             names=("id_diff_time", "id_diff_time_reverse"))
+    return g.select(KEY, "is_train", "StartTime", "id_diff_time", "id_diff_time_reverse")
+
+
+TIME_ORDER_ID_GAPS_SQL = f"""WITH {_START_SQL},
+q AS (SELECT DISTINCT Id, true AS is_train FROM train_numeric UNION ALL SELECT DISTINCT Id, false FROM test_numeric),
+r AS (SELECT q.*, CASE WHEN s.Id IS NULL THEN -1.0 ELSE s.st END AS StartTime FROM q LEFT JOIN s USING (Id))
+SELECT Id, is_train, StartTime,
+  coalesce(Id - lag(Id) OVER wt, 9999999) AS id_diff_time, coalesce(Id - lead(Id) OVER wt, 9999999) AS id_diff_time_reverse
+FROM r WINDOW wt AS (ORDER BY StartTime ASC NULLS LAST, Id)"""
