@@ -40,7 +40,7 @@ def time_span(cols: list[str]) -> tuple[Column, Column, Column]:
 
 
 def all_present(cols: list[str]) -> Column:
-    return F.forall(_arr(cols), lambda x: x.isNotNull())
+    return F.expr("forall(array(" + ", ".join(ident(c) for c in cols) + "), x -> x IS NOT NULL)")
 
 
 def station_groups(date_cols: list[str], stations: list[str], match: str = "substring") -> dict[str, list[str]]:
