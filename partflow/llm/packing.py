@@ -14,15 +14,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from partflow.llm.texts import map_batches, read_table, texts_of
+from partflow.llm.texts import map_batches, read_table
 
 #: Distinct words whose ids a worker keeps.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 #: Share of a class's slot that may stay empty before a document is cut.
 SLACK = 0.02
 
@@ -38,16 +39,57 @@ class WordIds(dict):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def texts(self, texts: list[str]) -> list[bytes]:
+    def texts(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; Python sees each distinct word of the batch once."""
         if len(self) > CACHED_WORDS:
             self.clear()
             self[""] = b""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words).difference(self))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.__getitem__, row)) for row in words]
+        rows = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = rows.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self.add_words([word for word in words if word not in self])
+        known = [self[word] for word in words]
+        ids, size = np.frombuffer(b"".join(known), "<u4"), np.fromiter(map(len, known), np.int64, len(known)) // 4
+        place = coded.indices.to_numpy()
+        counts = size[place]
+        ends = np.cumsum(counts)
+        first = (np.cumsum(size) - size)[place]
+        tokens = ids[np.repeat(first - ends + counts, counts) + np.arange(counts.sum())]
+        bounds = np.append(0, ends)[rows.offsets.to_numpy() - rows.offsets[0].as_py()]
+        return np.split(tokens, bounds[1:-1]) if len(texts) else []
+
+    def add_words(self, words: list[str]) -> None:
+        endings = {}
+        for word in words:
+            # capitals and closing marks don't change the letters' ids
+            letters = word.rstrip(".,;:!?|")
+            endings[word] = (letters[0].lower() + letters[1:], word[len(letters) :]) if letters.isalpha() else (word, "")
+        self.learn({part for parts in endings.values() for part in parts if part not in self})
+        for word, (letters, marks) in endings.items():
+            self[word] = self[letters] + self[marks]
+
+    def learn(self, words: set[str]) -> None:
+        """Tokenise new words, those of letters only many at a time."""
+        plain = sorted(word for word in words if word.isalpha())
+        groups = [plain[i : i + 200] for i in range(0, len(plain), 200)]
+        alone = [word for word in words if not word.isalpha()]
+        for group, ids in zip(groups, self.encode([" ".join(group) for group in groups]), strict=True):
+            ends = np.flatnonzero(self.closes_word[ids]) + 1
+            if len(ends) != len(group):  # a letter that the tokenizer takes apart
+                alone += group
+                continue
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(group, (4 * ends).tolist(), strict=True):
+                self[word], start = raw[start:end], end
+        for word, ids in zip(alone, self.encode(alone), strict=True):
+            self[word] = ids.tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=1)
@@ -152,8 +194,8 @@ def pack(
 
         for batch in batches:
             id_type = batch.column(0).type
-            for doc_id, ids in zip(batch.column(0).to_pylist(), words.texts(texts_of(batch.column(1))), strict=True):
-                bins.add(doc_id, ids + end)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), words.texts(batch.column(1)), strict=True):
+                bins.add(doc_id, ids.tobytes() + end)
             if bins.rows:
                 yield packed()
         bins.finish()
