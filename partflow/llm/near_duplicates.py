@@ -158,38 +158,47 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
 
-def _star_pairs(members: DataFrame, seed: int) -> DataFrame:
-    """Pairs of each member of a band group with the group's hub, which ``seed`` picks.
-
-    A group of n texts gives n - 1 pairs, however large it is.  Each band picks
-    its own hub, so a text meets several others of its group.
-    """
-    first = F.min(F.struct(F.xxhash64("id", "band", F.lit(seed)), "id", "class")).alias("first")
-    hubs = stored(
-        members.groupBy("band").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1").select(
-            "band", F.col("first.id").alias("hub"), F.col("first.class").alias("hub_class")
-        ),
-        "band-hubs",
+def _hubs(members: DataFrame, *order: str | int) -> DataFrame:
+    """One text of each band group that spans several classes: ``band, hub``."""
+    key = F.xxhash64("text.id", *(F.lit(o) if isinstance(o, int) else F.col(o) for o in order))
+    return members.groupBy("band").agg(
+        F.min(F.struct(key, "text")).getField("text").alias("hub"),
+        F.min("text.class").alias("low"),
+        F.max("text.class").alias("high"),
+    ).where("low <> high").select("band", "hub")
+
+
+def _similar(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs (a, b)`` whose exact similarity reaches the threshold."""
+    ids = pairs.select("a.id").union(pairs.select("b.id")).distinct()
+    compared = stored(
+        signed.select("doc_id", "shingles", "counts").join(ids, F.col("doc_id") == F.col("id"), "left_semi"), "compared-texts"
     )
-    return (
-        members.join(hubs, "band")
-        .where("class <> hub_class")
-        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-        .distinct()
+    side = [compared.select(*(F.col(c).alias(f"{c}_{s}") for c in compared.columns)) for s in "ab"]
+    sets = (
+        pairs.join(side[0], F.col("a.id") == F.col("doc_id_a"))
+        .join(side[1], F.col("b.id") == F.col("doc_id_b"))
+        .select(F.col("a.class").alias("a"), F.col("b.class").alias("b"), "shingles_a", "counts_a", "shingles_b", "counts_b")
     )
+    kind = sets.schema["a"].dataType.simpleString()
+    return map_batches(sets, _compare, f"a {kind}, b {kind}, similarity double").where(f"similarity >= {threshold}")
 
 
 def near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text", rounds: int = 4
 ) -> DataFrame:
     """``doc_id, class_id, class_size`` of every document.
 
     Documents are linked when their five-word shingles have a probability
     Jaccard similarity of ``threshold`` or more; a class is a connected group
     and ``class_id`` its smallest document id.  Texts with the same shingles are
-    merged first, so copies are never compared with each other.  Each round
-    compares the members of a band group with one of them; rounds go on among
-    groups that still span several classes until a round joins none.
+    merged first, so copies are never compared with each other.
+
+    In each round the members of a band group are compared with one of them, its
+    hub: n - 1 pairs for n texts, however large the group is.  Found links merge
+    classes, and the next round takes other hubs in the groups that still span
+    several classes.  From the second round on each band picks its own hub, so a text
+    meets up to 25 others.  Rounds end when one finds no link, or after ``rounds``.
     Null, empty and blank texts are alone in their class; other input columns are
     ignored; an empty table gives an empty result.
     """
@@ -205,51 +214,37 @@ def near_duplicates(
     contents = stored(
         signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("id")), "contents"
     )
-    texts = signed.join(contents.select("id"), signed["doc_id"] == F.col("id"), "left_semi")
-    members = stored(
-        texts.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band"), F.col("doc_id").alias("class")),
-        "bands",
+    texts = signed.select("doc_id", "bands").join(contents.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
+    members = texts.select(
+        F.struct(F.col("doc_id").alias("id"), F.col("doc_id").alias("class")).alias("text"), F.explode("bands").alias("band")
     )
-    links, classes, seed = None, None, 0
-    while True:
-        pairs = stored(_star_pairs(members, seed), "pairs")
-        compared = stored(
-            signed.select("doc_id", "shingles", "counts").join(
-                pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi"
-            ),
-            "compared-texts",
+    classes = contents.withColumnRenamed("id", "class_id")
+    for turn in range(rounds):
+        hubs = stored(_hubs(members, *(["band", turn] if turn else [])), "band-hubs")
+        members = stored(members.join(hubs, "band"), "band-groups")
+        pairs = stored(
+            members.where("text.class <> hub.class")
+            .select(F.least("text", "hub").alias("a"), F.greatest("text", "hub").alias("b"))
+            .distinct(),
+            "pairs",
         )
-        side = [compared.select(*(F.col(c).alias(f"{c}_{s}") for c in compared.columns)) for s in "ab"]
-        sets = (
-            pairs.join(side[0], F.col("a") == F.col("doc_id_a"))
-            .join(side[1], F.col("b") == F.col("doc_id_b"))
-            .select("a", "b", "shingles_a", "counts_a", "shingles_b", "counts_b")
-        )
-        found = stored(
-            map_batches(sets, _compare, f"a {kind}, b {kind}, similarity double").where(f"similarity >= {threshold}"),
-            "links",
-        )
-        if found.isEmpty():
+        links = stored(_similar(pairs, signed, threshold).select("a", "b").distinct(), "links")
+        if links.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        classes = connected_components(links)
-        seed += 1
-        # only groups that still span several classes can give a new link
-        spread = members.drop("class").join(
-            classes.select(F.col("node").alias("id"), F.col("label")), "id", "left"
-        ).select("id", "band", F.coalesce("label", "id").alias("class"))
-        unsettled = spread.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("id").alias("n"))
-        members = stored(
-            spread.join(unsettled.where("low <> high and n > 2").select("band"), "band", "left_semi"), "bands"
+        merged = connected_components(links)
+        classes = classes.join(merged, F.col("class_id") == F.col("node"), "left").select(
+            "content", F.coalesce("label", "class_id").alias("class_id")
         )
-    grouped = contents if classes is None else contents.join(
-        classes.withColumnRenamed("node", "id"), "id", "left"
-    ).select("content", F.coalesce("label", "id").alias("id"))
-    grouped = stored(grouped.select("content", F.col("id").alias("class_id")), "classes")
-    labelled = signed.select("doc_id", "content").join(grouped, "content", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
+        members = members.join(merged, F.col("text.class") == F.col("node"), "left").select(
+            "band", F.struct("text.id", F.coalesce("label", "text.class").alias("class")).alias("text")
+        )
+    classes = stored(classes, "classes")
+    labelled = stored(
+        signed.select("doc_id", "content").join(classes, "content", "left").select(
+            "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
+        ),
+        "document-classes",
     )
-    labelled = stored(labelled, "document-classes")
     sizes = stored(labelled.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size")), "class-sizes")
     return labelled.join(sizes, "class_id").select("doc_id", "class_id", "class_size")
 
