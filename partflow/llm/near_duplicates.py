@@ -168,16 +168,12 @@ def _hubs(members: DataFrame, *order: str | int) -> DataFrame:
     ).where("low <> high").select("band", "hub")
 
 
-def _similar(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+def _similar(pairs: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
     """The ``pairs (a, b)`` whose exact similarity reaches the threshold."""
-    ids = pairs.select("a.id").union(pairs.select("b.id")).distinct()
-    compared = stored(
-        signed.select("doc_id", "shingles", "counts").join(ids, F.col("doc_id") == F.col("id"), "left_semi"), "compared-texts"
-    )
     side = [compared.select(*(F.col(c).alias(f"{c}_{s}") for c in compared.columns)) for s in "ab"]
     sets = (
-        pairs.join(side[0], F.col("a.id") == F.col("doc_id_a"))
-        .join(side[1], F.col("b.id") == F.col("doc_id_b"))
+        pairs.hint("shuffle_hash").join(side[0], F.col("a.id") == F.col("doc_id_a"))
+        .hint("merge").join(side[1], F.col("b.id") == F.col("doc_id_b"))
         .select(F.col("a.class").alias("a"), F.col("b.class").alias("b"), "shingles_a", "counts_a", "shingles_b", "counts_b")
     )
     kind = sets.schema["a"].dataType.simpleString()
@@ -219,6 +215,7 @@ def near_duplicates(
         F.struct(F.col("doc_id").alias("id"), F.col("doc_id").alias("class")).alias("text"), F.explode("bands").alias("band")
     )
     classes = contents.withColumnRenamed("id", "class_id")
+    compared = None
     for turn in range(rounds):
         hubs = stored(_hubs(members, *(["band", turn] if turn else [])), "band-hubs")
         members = stored(members.join(hubs, "band"), "band-groups")
@@ -228,7 +225,14 @@ def near_duplicates(
             .distinct(),
             "pairs",
         )
-        links = stored(_similar(pairs, signed, threshold).select("a", "b").distinct(), "links")
+        if compared is None:
+            # texts alone in all their groups are never compared; hashing the ids spares sorting the texts
+            grouped = members.select("text.id").distinct().hint("shuffle_hash")
+            compared = stored(
+                signed.select("doc_id", "shingles", "counts").join(grouped, F.col("doc_id") == F.col("id"), "left_semi"),
+                "compared-texts",
+            )
+        links = stored(_similar(pairs, compared, threshold).select("a", "b").distinct(), "links")
         if links.isEmpty():
             break
         merged = connected_components(links)
