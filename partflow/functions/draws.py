@@ -15,9 +15,3 @@ def uniform(seed: int, key: str | Column = "Id") -> Column:
     k = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
-
-
-def uniform_sql(seed: int, key: str = "Id") -> str:
-    """The same draw in DuckDB SQL, for oracles."""
-    return (f"CAST(CAST(concat('0x', substr(md5(concat('{seed}:', CAST({key} AS VARCHAR))), 1, 8))"
-            f" AS BIGINT) AS DOUBLE) / 4294967296")

@@ -10,6 +10,7 @@ from partflow.jobs.common import date_columns, labels, part_spans, station_list,
 from partflow.operators import stations as st
 from partflow.operators.joins import full_outer_on_key, join_families as join_on_key, update_by_key
 from partflow.operators.neighbours import FILE_EDGE, id_gaps as gaps
+from partflow.session import cut_lineage, work_dir
 from partflow.sources.parts import FAMILIES, PartTables, distinct_parts, distinct_wide_parts
 
 _TAG = {"date": "", "numeric": "num_", "categorical": "cat_"}
@@ -280,11 +281,15 @@ FROM c WHERE regexp_matches(column_name, '^L\\d+_S\\d+_[DF]\\d+$')"""
 
 
 def joined_families(t: PartTables, how: str = "inner") -> DataFrame:
-    """The three families joined on Id, train and test stacked with ``is_train``."""
+    """The three families joined on Id, train and test stacked with ``is_train``.
+
+    In a full join the tag comes from whichever family has the part.
+    """
     d = distinct_wide_parts(t.stacked("date"))
-    n = distinct_wide_parts(t.stacked("numeric", label=True)).drop("is_train")
-    c = distinct_wide_parts(t.stacked("categorical")).drop("is_train")
-    return join_on_key([d, n, c], how)
+    n = distinct_wide_parts(t.stacked("numeric", label=True)).withColumnRenamed("is_train", "_numeric")
+    c = distinct_wide_parts(t.stacked("categorical")).withColumnRenamed("is_train", "_categorical")
+    tag = F.coalesce("is_train", "_numeric", "_categorical")
+    return join_on_key([d, n, c], how).withColumn("is_train", tag).drop("_numeric", "_categorical")
 
 
 def join_families(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,15 +298,24 @@ def join_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gap_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label, start time and the four neighbour-id gaps (file order and start-time order)."""
+    """Label, start time and the four neighbour-id gaps (file order and start-time order).
+
+    The train rows and the test rows (without a label) are written as two tables; the result reads them back.
+    """
     t = tables(spark, tables_dir)
     parts = distinct_parts(t.stacked("numeric", columns=[], label=True))
     parts = update_by_key(parts.withColumn("StartTime", F.lit(-1.0)), start_times(t), "StartTime", -1.0)
     parts = parts.select(KEY, "is_train", LABEL, "StartTime", (~F.col("is_train")).alias("_test"))
     g = gaps(parts, ["_test", KEY], edge=FILE_EDGE, names=("id_diff_file", "id_diff_file_reverse"))
     g = gaps(g, ["StartTime", KEY], edge=FILE_EDGE, names=("id_diff_time", "id_diff_time_reverse"))
-    return g.select(KEY, "is_train", LABEL, "StartTime", "id_diff_file", "id_diff_file_reverse",
-                    "id_diff_time", "id_diff_time_reverse")
+    g = cut_lineage(g.select(KEY, "is_train", LABEL, "StartTime", "id_diff_file", "id_diff_file_reverse",
+                             "id_diff_time", "id_diff_time_reverse"))
+    train, test = (f"{work_dir(spark, 'gap_feature_table')}/{split}" for split in ("train", "test"))
+    g.where("is_train").drop("is_train").write.parquet(train)
+    g.where("not is_train").drop("is_train", LABEL).write.parquet(test)
+    both = spark.read.parquet(train).withColumn("is_train", F.lit(True)).unionByName(
+        spark.read.parquet(test).withColumn("is_train", F.lit(False)), allowMissingColumns=True)
+    return both.select(*g.columns)
 
 
 GAP_FEATURE_TABLE_SQL = f"""WITH {_START_SQL},

@@ -82,7 +82,7 @@ def fill_sentinel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The joined part tables with every missing cell filled by its family's sentinel:
     -9 for dates, -999999 for measurements, '-1' for categories."""
     t = tables(spark, tables_dir)
-    df = joined_families(t, "left")
+    df = joined_families(t, "full")
     df = enc.fill_sentinel(df, enc.SENTINELS["date"], t.columns("date"))
     df = enc.fill_sentinel(df, enc.SENTINELS["all"], t.columns("numeric", "test"))
     return enc.fill_sentinel(df, enc.SENTINELS["categorical"], t.columns("categorical"))

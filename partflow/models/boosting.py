@@ -26,6 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from partflow.functions.names import KEY
 from partflow.operators import metrics as mt
 
 FILL = -999999.0
@@ -60,18 +61,14 @@ def assemble(df: DataFrame, features: list[str], *, label: str | None = "Respons
     return va.transform(filled).select(*cols)
 
 
-def sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Cached training input with about ``rows_per_partition`` rows per task.
+def sized(df: DataFrame, partitions: int = 8, key: str = KEY) -> DataFrame:
+    """Cached training input, dealt by a hash of the key and sorted, in a fixed number of partitions.
 
-    Every boosting round runs a few Spark jobs; on small inputs their fixed cost
-    dominates, and on large ones the partition count grows with the rows.
+    MLlib draws its row samples per partition, so the same seed gives the same
+    trees only if the rows lie in the same partitions and order.  That must not
+    depend on the cluster or its shuffle settings; raise ``partitions`` for larger inputs.
     """
-    df = df.cache()
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    if parts < df.rdd.getNumPartitions():
-        return df.coalesce(parts).cache()
-    return df
+    return df.repartition(partitions, key).sortWithinPartitions(key).cache()
 
 
 def classifier(p: BoostParams) -> GBTClassifier:

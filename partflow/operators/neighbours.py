@@ -45,11 +45,6 @@ def id_gaps(
     return scanned.select(*[F.col(c) for c in parts.columns], fwd.alias(names[0]), rev.alias(names[1]))
 
 
-def file_order(is_train: str = "is_train") -> Column:
-    """Sort helper: train rows before test rows."""
-    return (~F.col(is_train)).alias("_test_first")
-
-
 def previous_value_diff(parts: DataFrame, value: str, order: list[str], *, first: float, key: str = "Id") -> DataFrame:
     """``value`` minus the previous row's ``value`` in ``order``; ``first`` on the first row."""
     scanned = ordered_scan(parts, order, neighbours=[value])

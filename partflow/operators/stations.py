@@ -56,14 +56,6 @@ def part_time_span_columns(date_cols: list[str]) -> list[Column]:
     return [start.alias("start_date"), end.alias("end_date"), span.alias("time_span")]
 
 
-def station_time_columns(groups: dict[str, list[str]]) -> list[Column]:
-    """Wide form: ``<st>_start_date``, ``<st>_end_date``, ``<st>_time_span``."""
-    out = []
-    for s, (start, end, span) in station_spans(groups).items():
-        out += [start.alias(f"{s}_start_date"), end.alias(f"{s}_end_date"), span.alias(f"{s}_time_span")]
-    return out
-
-
 def visit_flag(cols: list[str]) -> Column:
     if not cols:
         return F.lit(0)
@@ -115,22 +107,6 @@ def rank_arrays(values: list[Column]) -> Column:
     return F.transform(inverse, lambda x: x["r"])
 
 
-def station_rank_columns(groups: dict[str, list[str]], measures=MEASURES, visited_only: bool = False) -> list[Column]:
-    """Wide form ``<st>_<measure>_rank``; with ``visited_only`` unvisited stations get -1."""
-    stations = sorted(groups, key=station_no)
-    spans = station_spans({s: groups[s] for s in stations})
-    out = []
-    for m_i, m in enumerate(measures):
-        vals = [spans[s][MEASURES.index(m)] for s in stations]
-        ranks = rank_arrays(vals)
-        for k, s in enumerate(stations):
-            r = ranks[k]
-            if visited_only:
-                r = F.when(vals[k].isNull(), F.lit(-1)).otherwise(r)
-            out.append(r.alias(f"{s}_{m}_rank"))
-    return out
-
-
 def station_rank_long(groups: dict[str, list[str]], measures=MEASURES, visited_only: bool = False,
                       names=("start_rank", "end_rank", "span_rank")) -> Column:
     """Long form: an array of ``(station, <rank per measure>)`` structs to ``inline``."""
@@ -158,9 +134,3 @@ def station_span_long(groups: dict[str, list[str]]) -> Column:
         items.append(F.struct(F.lit(s).alias("station"), start.alias("start_date"),
                               end.alias("end_date"), span.alias("time_span")))
     return F.filter(F.array(*items), lambda x: x["start_date"].isNotNull())
-
-
-def with_columns(df: DataFrame, cols: list[Column], keep: list[str] | None = None) -> DataFrame:
-    """Add many derived columns in one projection (no ``withColumn`` loop)."""
-    base = [F.col(c) for c in (keep if keep is not None else df.columns)]
-    return df.select(*base, *cols)
