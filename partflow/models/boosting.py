@@ -61,13 +61,14 @@ def assemble(df: DataFrame, features: list[str], *, label: str | None = "Respons
     return va.transform(filled).select(*cols)
 
 
-def sized(df: DataFrame, partitions: int = 8, key: str = KEY) -> DataFrame:
-    """Cached training input, dealt by a hash of the key and sorted, in a fixed number of partitions.
+def sized(df: DataFrame, rows_per_partition: int = 200_000, key: str = KEY) -> DataFrame:
+    """Cached training input, dealt by a hash of the key and sorted, with about ``rows_per_partition`` rows per task.
 
     MLlib draws its row samples per partition, so the same seed gives the same
-    trees only if the rows lie in the same partitions and order.  That must not
-    depend on the cluster or its shuffle settings; raise ``partitions`` for larger inputs.
+    trees only if the rows lie in the same partitions and order.  Both follow from
+    the rows alone here, not from the cluster or its shuffle settings.
     """
+    partitions = max(1, -(-df.count() // rows_per_partition))
     return df.repartition(partitions, key).sortWithinPartitions(key).cache()
 
 
