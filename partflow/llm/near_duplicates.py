@@ -25,6 +25,9 @@ SHINGLE_WORDS = 5
 #: 25 bands of 5 slots: texts with a similarity of 0.8 share a band with a probability of 0.99995.
 BANDS, BAND_SLOTS = 25, 5
 SLOTS = BANDS * BAND_SLOTS
+#: Pairs go to the exact check unless they agree on fewer slots than expected by this many standard
+#: deviations, which happens to about one in 100,000 pairs that are similar enough.
+SPREAD = 4.6
 _WORD = re.compile(r"\w+")
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -137,8 +140,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # four bytes are enough to compare two texts
             pa.array([(r & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes() for r in rows], pa.binary()),
             pa.array([c.tobytes() if (c > 1).any() else b"" for c in counts], pa.binary()),
+            # one byte a slot is enough to see how many slots agree
+            pa.array([row.tobytes() for row in (mix(slots) >> np.uint64(56)).astype(np.uint8)], pa.binary()),
         ]
-        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "content", "bands", "shingles", "counts"])
+        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "content", "bands", "shingles", "counts", "slots"])
 
 
 def _multiset(shingle: bytes, count: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -158,30 +163,55 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
 
-def _hubs(members: DataFrame, *order: str | int) -> DataFrame:
-    """One text of each band group that spans several classes: ``band, hub``."""
-    key = F.xxhash64("text.id", *(F.lit(o) if isinstance(o, int) else F.col(o) for o in order))
-    return members.groupBy("band").agg(
-        F.min(F.struct(key, "text")).getField("text").alias("hub"),
-        F.min("text.class").alias("low"),
-        F.max("text.class").alias("high"),
-    ).where("low <> high").select("band", "hub")
+def _open_groups(members: DataFrame) -> DataFrame:
+    """The members of band groups that still span several classes."""
+    span = members.groupBy("band").agg(F.min("text.class").alias("low"), F.max("text.class").alias("high"))
+    return members.join(span.where("low <> high").select("band"), "band")
 
 
-def _similar(pairs: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs (a, b)`` whose exact similarity reaches the threshold."""
-    side = [compared.select(*(F.col(c).alias(f"{c}_{s}") for c in compared.columns)) for s in "ab"]
-    sets = (
-        pairs.hint("shuffle_hash").join(side[0], F.col("a.id") == F.col("doc_id_a"))
-        .hint("merge").join(side[1], F.col("b.id") == F.col("doc_id_b"))
-        .select(F.col("a.class").alias("a"), F.col("b.class").alias("b"), "shingles_a", "counts_a", "shingles_b", "counts_b")
+def _hubs(members: DataFrame, per_group: int) -> DataFrame:
+    """Up to ``per_group`` texts of each band group: ``band, hub``.
+
+    All groups prefer the same texts, so that a pair is seldom met in two rounds.
+    """
+    order = F.xxhash64("text.id")
+    share = [F.pmod(order, F.lit(per_group))] if per_group > 1 else []
+    first = F.min(F.struct(order, "text")).getField("text").alias("hub")
+    return members.groupBy("band", *share).agg(first).select("band", "hub")
+
+
+def _with_both(pairs: DataFrame, compared: DataFrame, *columns: str) -> DataFrame:
+    """``pairs (a, b)`` with the given columns of both texts."""
+    side = [compared.select(F.col("doc_id").alias(f"id_{s}"), *(F.col(c).alias(f"{c}_{s}") for c in columns)) for s in "ab"]
+    return (
+        pairs.hint("shuffle_hash").join(side[0], F.col("a.id") == F.col("id_a"))
+        .hint("merge").join(side[1], F.col("b.id") == F.col("id_b"))
+        .select("a", "b", *(f"{c}_{s}" for s in "ab" for c in columns))
     )
+
+
+def _promising(pairs: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` whose signatures agree on about as many slots as similar texts do."""
+    least = SLOTS * threshold - SPREAD * (SLOTS * threshold * (1 - threshold)) ** 0.5
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, SLOTS) for c in batch.columns[2:])
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(1) >= least))
+
+    kinds = ", ".join(f"{c} {kind}" for c, kind in pairs.dtypes)
+    return map_batches(_with_both(pairs, compared, "slots"), keep, kinds)
+
+
+def _similar(pairs: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs (a, b)`` whose exact similarity reaches the threshold, as pairs of classes."""
+    sets = _with_both(pairs, compared, "shingles", "counts").withColumns({"a": F.col("a.class"), "b": F.col("b.class")})
     kind = sets.schema["a"].dataType.simpleString()
     return map_batches(sets, _compare, f"a {kind}, b {kind}, similarity double").where(f"similarity >= {threshold}")
 
 
 def near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text", rounds: int = 4
+    docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id, class_id, class_size`` of every document.
 
@@ -190,11 +220,12 @@ def near_duplicates(
     and ``class_id`` its smallest document id.  Texts with the same shingles are
     merged first, so copies are never compared with each other.
 
-    In each round the members of a band group are compared with one of them, its
-    hub: n - 1 pairs for n texts, however large the group is.  Found links merge
-    classes, and the next round takes other hubs in the groups that still span
-    several classes.  From the second round on each band picks its own hub, so a text
-    meets up to 25 others.  Rounds end when one finds no link, or after ``rounds``.
+    In the first round the members of a band group are compared with one of them,
+    its hub: n - 1 pairs for n texts, however large the group is.  Found links merge
+    classes, and the hub, now compared with everyone, leaves the group.  Groups that
+    still span several classes go on with four times as many hubs.  Rounds end when no
+    such group is left, so every two texts that share a band are compared or already
+    known to be in one class.
     Null, empty and blank texts are alone in their class; other input columns are
     ignored; an empty table gives an empty result.
     """
@@ -203,7 +234,7 @@ def near_duplicates(
         map_batches(
             docs.select(id_col, text_col),
             _sign,
-            f"doc_id {kind}, content bigint, bands array<bigint>, shingles binary, counts binary",
+            f"doc_id {kind}, content bigint, bands array<bigint>, shingles binary, counts binary, slots binary",
         ),
         "signatures",
     )
@@ -215,12 +246,15 @@ def near_duplicates(
         F.struct(F.col("doc_id").alias("id"), F.col("doc_id").alias("class")).alias("text"), F.explode("bands").alias("band")
     )
     classes = contents.withColumnRenamed("id", "class_id")
-    compared = None
-    for turn in range(rounds):
-        hubs = stored(_hubs(members, *(["band", turn] if turn else [])), "band-hubs")
-        members = stored(members.join(hubs, "band"), "band-groups")
+    compared, per_group = None, 1
+    while True:
+        members = stored(_open_groups(members), "band-groups")
+        if members.isEmpty():
+            break
+        hubs = stored(_hubs(members, per_group), "band-hubs")
         pairs = stored(
-            members.where("text.class <> hub.class")
+            members.join(hubs, "band")
+            .where("text.class <> hub.class")
             .select(F.least("text", "hub").alias("a"), F.greatest("text", "hub").alias("b"))
             .distinct(),
             "pairs",
@@ -229,12 +263,15 @@ def near_duplicates(
             # texts alone in all their groups are never compared; hashing the ids spares sorting the texts
             grouped = members.select("text.id").distinct().hint("shuffle_hash")
             compared = stored(
-                signed.select("doc_id", "shingles", "counts").join(grouped, F.col("doc_id") == F.col("id"), "left_semi"),
+                signed.select("doc_id", "shingles", "counts", "slots").join(grouped, F.col("doc_id") == F.col("id"), "left_semi"),
                 "compared-texts",
             )
+        pairs = stored(_promising(pairs, compared, threshold), "promising-pairs")
         links = stored(_similar(pairs, compared, threshold).select("a", "b").distinct(), "links")
+        members = members.join(hubs.withColumnRenamed("hub", "text"), ["band", "text"], "left_anti")
+        per_group *= 4
         if links.isEmpty():
-            break
+            continue
         merged = connected_components(links)
         classes = classes.join(merged, F.col("class_id") == F.col("node"), "left").select(
             "content", F.coalesce("label", "class_id").alias("class_id")
