@@ -28,6 +28,8 @@ SLOTS = BANDS * BAND_SLOTS
 #: Pairs go to the exact check unless they agree on fewer slots than expected by this many standard
 #: deviations, which happens to about one in 100,000 pairs that are similar enough.
 SPREAD = 4.6
+#: Texts that the others of a band group are compared with, in each round after the first.
+HUBS = 4
 _WORD = re.compile(r"\w+")
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -223,9 +225,10 @@ def near_duplicates(
     In the first round the members of a band group are compared with one of them,
     its hub: n - 1 pairs for n texts, however large the group is.  Found links merge
     classes, and the hub, now compared with everyone, leaves the group.  Groups that
-    still span several classes go on with four times as many hubs.  Rounds end when no
-    such group is left, so every two texts that share a band are compared or already
-    known to be in one class.
+    still span several classes go on with up to ``HUBS`` new hubs a round.  Rounds end
+    when no such group is left or a round finds no new link, so the work grows with the
+    size of a group, not its square.  A link can stay unseen only between texts that no
+    hub of any shared band joins, in a group where a whole round joined nothing.
     Null, empty and blank texts are alone in their class; other input columns are
     ignored; an empty table gives an empty result.
     """
@@ -246,12 +249,12 @@ def near_duplicates(
         F.struct(F.col("doc_id").alias("id"), F.col("doc_id").alias("class")).alias("text"), F.explode("bands").alias("band")
     )
     classes = contents.withColumnRenamed("id", "class_id")
-    compared, per_group = None, 1
+    compared = None
     while True:
         members = stored(_open_groups(members), "band-groups")
         if members.isEmpty():
             break
-        hubs = stored(_hubs(members, per_group), "band-hubs")
+        hubs = stored(_hubs(members, 1 if compared is None else HUBS), "band-hubs")
         pairs = stored(
             members.join(hubs, "band")
             .where("text.class <> hub.class")
@@ -268,10 +271,9 @@ def near_duplicates(
             )
         pairs = stored(_promising(pairs, compared, threshold), "promising-pairs")
         links = stored(_similar(pairs, compared, threshold).select("a", "b").distinct(), "links")
-        members = members.join(hubs.withColumnRenamed("hub", "text"), ["band", "text"], "left_anti")
-        per_group *= 4
         if links.isEmpty():
-            continue
+            break
+        members = members.join(hubs.withColumnRenamed("hub", "text"), ["band", "text"], "left_anti")
         merged = connected_components(links)
         classes = classes.join(merged, F.col("class_id") == F.col("node"), "left").select(
             "content", F.coalesce("label", "class_id").alias("class_id")
