@@ -171,15 +171,26 @@ def _open_groups(members: DataFrame) -> DataFrame:
     return members.join(span.where("low <> high").select("band"), "band")
 
 
+def _with_reach(members: DataFrame) -> DataFrame:
+    """``members`` with the total size of each text's band groups.
+
+    Edited copies of one text resemble that text more than each other, so the text
+    at the centre of a family meets the most others.
+    """
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size"))
+    reach = members.join(sizes, "band").groupBy(F.col("text.id").alias("id")).agg(F.sum("size").alias("reach"))
+    return members.join(reach, F.col("text.id") == F.col("id")).select("band", "text", "reach")
+
+
 def _hubs(members: DataFrame, per_group: int) -> DataFrame:
-    """Up to ``per_group`` texts of each band group: ``band, hub``.
+    """Up to ``per_group`` texts of each band group, those with the widest reach: ``band, hub``.
 
     All groups prefer the same texts, so that a pair is seldom met in two rounds.
     """
     order = F.xxhash64("text.id")
     share = [F.pmod(order, F.lit(per_group))] if per_group > 1 else []
-    first = F.min(F.struct(order, "text")).getField("text").alias("hub")
-    return members.groupBy("band", *share).agg(first).select("band", "hub")
+    widest = F.max_by("text", F.struct("reach", order)).alias("hub")
+    return members.groupBy("band", *share).agg(widest).select("band", "hub")
 
 
 def _with_both(pairs: DataFrame, compared: DataFrame, *columns: str) -> DataFrame:
@@ -223,7 +234,7 @@ def near_duplicates(
     merged first, so copies are never compared with each other.
 
     In the first round the members of a band group are compared with one of them,
-    its hub: n - 1 pairs for n texts, however large the group is.  Found links merge
+    its hub, which is the member that shares groups with the most texts: n - 1 pairs for n texts, however large the group is.  Found links merge
     classes, and the hub, now compared with everyone, leaves the group.  Groups that
     still span several classes go on with up to ``HUBS`` new hubs a round.  Rounds end
     when no such group is left or a round finds no new link, so the work grows with the
@@ -250,8 +261,9 @@ def near_duplicates(
     )
     classes = contents.withColumnRenamed("id", "class_id")
     compared = None
+    members = _with_reach(stored(_open_groups(members), "band-groups"))
     while True:
-        members = stored(_open_groups(members), "band-groups")
+        members = stored(members if compared is None else _open_groups(members), "band-groups")
         if members.isEmpty():
             break
         hubs = stored(_hubs(members, 1 if compared is None else HUBS), "band-hubs")
@@ -279,7 +291,7 @@ def near_duplicates(
             "content", F.coalesce("label", "class_id").alias("class_id")
         )
         members = members.join(merged, F.col("text.class") == F.col("node"), "left").select(
-            "band", F.struct("text.id", F.coalesce("label", "text.class").alias("class")).alias("text")
+            "band", F.struct("text.id", F.coalesce("label", "text.class").alias("class")).alias("text"), "reach"
         )
     classes = stored(classes, "classes")
     labelled = stored(
