@@ -10,7 +10,7 @@ equal to their probability Jaccard similarity.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ SLOTS = BANDS * BAND_SLOTS
 #: deviations, which happens to about one in 100,000 pairs that are similar enough.
 SPREAD = 4.6
 #: Texts that the others of a band group are compared with, in each round after the first.
-HUBS = 4
+HUBS = 8
 _WORD = re.compile(r"\w+")
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -155,14 +155,22 @@ def _multiset(shingle: bytes, count: bytes) -> tuple[np.ndarray, np.ndarray]:
     return values, np.bincount(place, counts)
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns = [c.to_pylist() for c in batch.columns[2:]]
-        found = []
-        for sa, ca, sb, cb in zip(*columns, strict=True):
-            (a, x), (b, y) = _multiset(sa, ca), _multiset(sb, cb)
-            found.append(similarity(a, b, x, y))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.float64())], ["a", "b", "similarity"])
+def _compare(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Exact similarity of pairs whose signatures agree on about as many slots as similar texts do."""
+    least = SLOTS * threshold - SPREAD * (SLOTS * threshold * (1 - threshold)) ** 0.5
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[f"slots_{s}"].to_pylist()), np.uint8).reshape(-1, SLOTS) for s in "ab")
+            batch = batch.filter(pa.array((a == b).sum(1) >= least))
+            found = []
+            for row in zip(*(batch[c] for c in ("shingles_a", "counts_a", "shingles_b", "counts_b")), strict=True):
+                sa, ca, sb, cb = (value.as_py() for value in row)
+                (a, x), (b, y) = _multiset(sa, ca), _multiset(sb, cb)
+                found.append(similarity(a, b, x, y))
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(found, pa.float64())], ["a", "b", "similarity"])
+
+    return compare
 
 
 def _open_groups(members: DataFrame) -> DataFrame:
@@ -193,34 +201,17 @@ def _hubs(members: DataFrame, per_group: int) -> DataFrame:
     return members.groupBy("band", *share).agg(widest).select("band", "hub")
 
 
-def _with_both(pairs: DataFrame, compared: DataFrame, *columns: str) -> DataFrame:
-    """``pairs (a, b)`` with the given columns of both texts."""
+def _similar(pairs: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs (a, b)`` whose exact similarity reaches the threshold, as pairs of classes."""
+    columns = ("slots", "shingles", "counts")
     side = [compared.select(F.col("doc_id").alias(f"id_{s}"), *(F.col(c).alias(f"{c}_{s}") for c in columns)) for s in "ab"]
-    return (
+    sets = (
         pairs.hint("shuffle_hash").join(side[0], F.col("a.id") == F.col("id_a"))
         .hint("merge").join(side[1], F.col("b.id") == F.col("id_b"))
-        .select("a", "b", *(f"{c}_{s}" for s in "ab" for c in columns))
+        .select(F.col("a.class").alias("a"), F.col("b.class").alias("b"), *(f"{c}_{s}" for s in "ab" for c in columns))
     )
-
-
-def _promising(pairs: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` whose signatures agree on about as many slots as similar texts do."""
-    least = SLOTS * threshold - SPREAD * (SLOTS * threshold * (1 - threshold)) ** 0.5
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, SLOTS) for c in batch.columns[2:])
-            yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(1) >= least))
-
-    kinds = ", ".join(f"{c} {kind}" for c, kind in pairs.dtypes)
-    return map_batches(_with_both(pairs, compared, "slots"), keep, kinds)
-
-
-def _similar(pairs: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs (a, b)`` whose exact similarity reaches the threshold, as pairs of classes."""
-    sets = _with_both(pairs, compared, "shingles", "counts").withColumns({"a": F.col("a.class"), "b": F.col("b.class")})
     kind = sets.schema["a"].dataType.simpleString()
-    return map_batches(sets, _compare, f"a {kind}, b {kind}, similarity double").where(f"similarity >= {threshold}")
+    return map_batches(sets, _compare(threshold), f"a {kind}, b {kind}, similarity double").where(f"similarity >= {threshold}")
 
 
 def near_duplicates(
@@ -281,7 +272,6 @@ def near_duplicates(
                 signed.select("doc_id", "shingles", "counts", "slots").join(grouped, F.col("doc_id") == F.col("id"), "left_semi"),
                 "compared-texts",
             )
-        pairs = stored(_promising(pairs, compared, threshold), "promising-pairs")
         links = stored(_similar(pairs, compared, threshold).select("a", "b").distinct(), "links")
         if links.isEmpty():
             break
