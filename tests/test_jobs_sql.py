@@ -10,7 +10,7 @@ import pytest
 
 from oracle import assert_same, duck
 
-MODULES = ["timing", "assemble", "profiles", "importance", "splits", "metrics", "encoders", "storage", "routes"]
+MODULES = ["timing", "assemble", "profiles", "importance", "splits", "metrics", "encoders", "storage", "routes", "drift"]
 
 
 def _pairs():
@@ -28,7 +28,7 @@ def _pairs():
 PAIRS = _pairs()
 ODD = ["part_time_span", "id_gaps", "row_null_count", "ingest_parts", "station_visit_counts", "label_encode",
        "target_encode", "scan_importance_runs", "mean_importance", "run_results_table", "top_features",
-       "drop_duplicate_columns", "class_balance", "time_order_id_gaps", "station_flow"]
+       "drop_duplicate_columns", "class_balance", "time_order_id_gaps", "station_flow", "train_test_drift"]
 
 
 @pytest.mark.parametrize("module,name", PAIRS)
