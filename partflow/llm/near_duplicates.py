@@ -201,6 +201,17 @@ def _hubs(members: DataFrame, per_group: int) -> DataFrame:
     return members.groupBy("band", *share).agg(widest).select("band", "hub")
 
 
+def _met(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """``text, hub`` for each text and the hubs of other classes in any of its groups, each hub once.
+
+    A text often meets the same hub in many groups.  Its hubs are gathered first, at most
+    ``HUBS`` for each of its ``BANDS`` groups, so that such repeats never become rows.
+    """
+    lists = hubs.groupBy("band").agg(F.collect_list("hub").alias("hubs"))
+    met = members.join(lists, "band").groupBy("text").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs"))
+    return met.select("text", F.explode(F.expr("filter(hubs, hub -> hub.class <> text.class)")).alias("hub"))
+
+
 def _similar(pairs: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
     """The ``pairs (a, b)`` whose exact similarity reaches the threshold, as pairs of classes."""
     columns = ("slots", "shingles", "counts")
@@ -259,10 +270,7 @@ def near_duplicates(
             break
         hubs = stored(_hubs(members, 1 if compared is None else HUBS), "band-hubs")
         pairs = stored(
-            members.join(hubs, "band")
-            .where("text.class <> hub.class")
-            .select(F.least("text", "hub").alias("a"), F.greatest("text", "hub").alias("b"))
-            .distinct(),
+            _met(members, hubs).select(F.least("text", "hub").alias("a"), F.greatest("text", "hub").alias("b")).distinct(),
             "pairs",
         )
         if compared is None:
