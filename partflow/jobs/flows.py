@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from partflow.operators.sampling import alternating_split, holdout_split, random
 from partflow.operators.selection import runs as importance_runs
 from partflow.session import work_dir
 from partflow.sources import io
-from partflow.sources.parts import PartTables, distinct_parts, table_path
+from partflow.sources.parts import FAMILIES, PartTables, distinct_parts, table_path
 from partflow.jobs.storage import shard_evenly_plan
 from partflow.jobs.assemble import gap_feature_table, start_times
 
@@ -277,7 +278,9 @@ def staged_feature_tables(spark: SparkSession, tables_dir: str, run_dir: str | N
     dup = {r["column_name"] for r in drop_duplicate_columns(spark, tables_dir).collect()}
     ncols = [c for c in t.columns("numeric", "test") if c not in dup]
     num = distinct_parts(t.stacked("numeric", columns=ncols, label=True)).drop("is_train")
-    joined = dates.join(ranks, KEY, "left").join(gaps, KEY, "left").join(sdd, KEY, "left").join(num, KEY, "left").join(cats, KEY, "left")
+    # Some parts have no date row, so the part list comes from all families.
+    parts = reduce(DataFrame.unionByName, [t.stacked(f, columns=[]) for f in FAMILIES]).distinct()
+    joined = parts.join(dates.drop("is_train"), KEY, "left").join(ranks, KEY, "left").join(gaps, KEY, "left").join(sdd, KEY, "left").join(num, KEY, "left").join(cats, KEY, "left")
     fill_cols = [c for c in joined.columns if c not in (KEY, "is_train", LABEL)]
     filled = enc.fill_sentinel(joined, enc.SENTINELS["assembled"], fill_cols)
     return stage(spark, run_dir, "overall", lambda: filled, partition_by="is_train")
