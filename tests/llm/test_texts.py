@@ -91,3 +91,20 @@ def test_license_notices(documents):
     found = {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in license_scan.scan_licenses(documents(rows), license_scan.NOTICES).collect()}
     assert found == {1: ["GPL-3.0", "MIT"], 2: [], 3: [], 4: [], 5: ["GPL-3.0"]}
     assert license_scan.align("x a b c y".split(), "a b c".split()) == [(1, 0), (2, 1), (3, 2)]
+
+
+def test_licenses_by_name_version_and_full_text(documents):
+    templates = license_scan.license_templates()
+    named = {
+        "Licensed under the MIT License": ["MIT"],
+        "This work is licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "Licensed under CC BY-ND 4.0": ["CC-BY-ND-4.0"],
+        "released under the terms of the GNU LGPL v2.1": ["LGPL-2.1"],
+        "distributed under the GNU Affero General Public License v3.0": ["AGPL-3.0"],
+        "Licensed under MIT or the Apache License, Version 2.0": ["MIT", "Apache-2.0"],
+        "licensed under MPL-2.0, not sold": ["MPL-2.0"],
+    } | {f"before it {texts[-1]} after it": [name] for name, texts in templates.items() if len(texts[-1]) > 600}
+    rows = list(enumerate(named))
+    found = {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in license_scan.scan_licenses(documents(rows), templates).collect()}
+    assert {text: found[i] for i, text in rows} == named
+    assert sum(len(text) > 600 for text in named) >= 17
