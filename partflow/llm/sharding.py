@@ -7,12 +7,17 @@ are, as far as the quotas of the shards allow.  Unlinked documents fill the rest
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partflow.llm.texts import read_table, stored
 from partflow.session import shuffle_partitions
 
+#: Parts in which a shard takes the groups that ask for it.
+LOTS = 256
+
 
 def _draw(*columns: str | Column) -> Column:
     """A number from 0 to 1 that depends on the columns' values only."""
@@ -25,47 +30,80 @@ def _chosen(table: dict[int, float], key: str | Column) -> Column:
 
 
 def propagate_labels(linked: DataFrame, shards: int, quota: int, rounds: int = 4) -> DataFrame:
-    """``link, part, shard`` of each group in ``linked (id, link, part, shard)``, if it found one.
+    """``link, part, shard, whole`` of the groups in ``linked (id, link, part, shard)``.
 
     Groups of more than 1/32 of a quota are few, at most 32 for each shard; they take the
-    emptiest shards first, the largest before the others.  In each round every other
-    group asks for the shard that holds most of its members, weighted by free
-    room.  If a shard is asked for more than its room, a share of the groups waits.
+    emptiest shards first, the largest before the others.  Those that fit no shard whole take
+    what is left of one.  In each round every other group asks for the shard that holds most of
+    its members, weighted by free room.  If a shard is asked for more than its room, some of
+    the groups wait.  Groups that still wait after the last round go wherever they fit, and only
+    those that fit nowhere are missing in the result.
     """
     spread = stored(linked.groupBy("link", "part", "shard").agg(F.count(F.lit(1)).alias("n")), "link-shards")
     size = spread.groupBy("link", "part").agg(F.sum("n").alias("n"))
-    room = dict.fromkeys(range(shards), float(quota))
+    room = dict.fromkeys(range(shards), quota)
     placed = []
     for row in size.where(F.col("n") > quota / 32).orderBy(F.desc("n"), "link", "part").collect():
         target = max(room, key=room.get)
-        room[target] -= row["n"]
-        placed.append((row["link"], row["part"], target))
-    schema = "link long, part int, shard int"
+        placed.append((row["link"], row["part"], target, row["n"] <= room[target]))
+        room[target] = max(0, room[target] - row["n"])
+    schema = "link long, part int, shard int, whole boolean"
     settled = [linked.sparkSession.createDataFrame(placed, schema)]
     waiting = stored(spread.join(F.broadcast(settled[0]), ["link", "part"], "left_anti"), "link-shards")
     for turn in range(rounds):
         wish = F.struct(F.col("n") * _chosen(room, "shard"), _draw("link", "shard"), "shard")
+        lot = F.floor(_draw("link", "part", F.lit(turn)) * LOTS).cast("int")
         asked = stored(
             waiting.groupBy("link", "part").agg(F.max(wish).alias("wish"), F.sum("n").alias("n")).select(
-                "link", "part", "n", F.col("wish.shard").alias("shard")
+                "link", "part", "n", F.col("wish.shard").alias("shard"), lot.alias("lot")
             ),
             "link-wishes",
         )
-        demand = {r["shard"]: r["n"] for r in asked.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        if not demand:
-            break
-        share = {s: max(0.0, min(1.0, room[s] / demand[s])) if s in demand else 0.0 for s in room}
-        moves = stored(asked.where(_draw("link", "part", F.lit(turn)) < _chosen(share, "shard")), "link-moves")
-        for r in moves.groupBy("shard").agg(F.sum("n").alias("n")).collect():
-            room[r["shard"]] -= r["n"]
-        settled.append(moves.select("link", "part", "shard"))
-        if min(share[s] for s in demand) == 1.0:
+        # each shard takes lots of groups in order, as long as they fit
+        taken, full = dict.fromkeys(room, LOTS), set()
+        for r in sorted(asked.groupBy("shard", "lot").agg(F.sum("n").alias("n")).collect()):
+            if r["shard"] in full:
+                continue
+            if r["n"] > room[r["shard"]]:
+                full.add(r["shard"])
+                taken[r["shard"]] = r["lot"]
+            else:
+                room[r["shard"]] -= r["n"]
+        moves = asked.where(F.col("lot") < _chosen(taken, "shard"))
+        settled.append(moves.select("link", "part", "shard", F.lit(True).alias("whole")))
+        if not full:
             break
         waiting = stored(waiting.join(moves.select("link", "part"), ["link", "part"], "left_anti"), "link-shards")
-    result = settled[0]
-    for moves in settled[1:]:
-        result = result.unionByName(moves)
-    return result
+    else:
+        settled.append(_fitted(waiting.groupBy("link", "part").agg(F.sum("n").alias("n")), room))
+    return reduce(DataFrame.unionByName, settled)
+
+
+def _fitted(groups: DataFrame, room: dict[int, int]) -> DataFrame:
+    """``link, part, shard, whole`` of the ``groups (link, part, n)`` that fit into any shard's ``room``, large ones first.
+
+    Groups of one size are alike, so the places are dealt by size and by a group's number within its size.
+    """
+    cell = F.pmod(F.xxhash64("link", "part"), F.lit(shuffle_partitions(groups.sparkSession)))
+    groups = stored(groups.withColumn("cell", cell), "waiting-links")
+    counts = stored(groups.groupBy("n", "cell").agg(F.count(F.lit(1)).alias("groups")), "waiting-sizes")
+    room, places = dict(room), []
+    for row in counts.groupBy("n").agg(F.sum("groups").alias("groups")).orderBy(F.desc("n")).collect():
+        first = 0
+        for shard in sorted(room, key=room.get, reverse=True):
+            fit = min(row["groups"] - first, room[shard] // row["n"])
+            if fit <= 0:
+                break
+            places.append((row["n"], first, first + fit, shard))
+            first += fit
+            room[shard] -= fit * row["n"]
+    before = Window.partitionBy("n").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("n", "cell", F.coalesce(F.sum("groups").over(before), F.lit(0)).alias("offset"))
+    number = F.row_number().over(Window.partitionBy("n", "cell").orderBy("link", "part")) - 1
+    numbered = groups.withColumn("number", number).join(offsets, ["n", "cell"]).withColumn("number", F.col("number") + F.col("offset"))
+    table = groups.sparkSession.createDataFrame(places, "n long, first long, end long, shard int")
+    here = (numbered["n"] == table["n"]) & (F.col("number") >= F.col("first")) & (F.col("number") < F.col("end"))
+    return numbered.join(F.broadcast(table), here).select("link", "part", "shard", F.lit(True).alias("whole"))
 
 
 def balanced_shards(rows: DataFrame, shards: int) -> DataFrame:
@@ -74,7 +112,7 @@ def balanced_shards(rows: DataFrame, shards: int) -> DataFrame:
     Shards differ by one row at most, and the slots of a shard run from 0 without
     gaps.  A link that more rows share than fit one shard is split into parts.
     What is over a shard's quota after label propagation goes to shards with free
-    slots, unlinked rows first.  An empty table gives an empty result.
+    slots, unlinked rows first; a group that fits a shard is never cut.  An empty table gives an empty result.
     """
     groups = stored(rows.groupBy("link").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "links")
     total = rows.count()
@@ -90,13 +128,14 @@ def balanced_shards(rows: DataFrame, shards: int) -> DataFrame:
     homes = stored(
         propagate_labels(started.where("linked").withColumn("shard", F.col("start")), shards, quota), "link-homes"
     )
-    # places within a shard: linked rows first, then by cells of bounded size
+    # places within a shard: whole groups first, then those that fit no shard, then the rest; by cells of bounded size
     cells = shuffle_partitions(rows.sparkSession)
     wanted = stored(
         started.join(homes, ["link", "part"], "left").select(
             *rows.columns,
             F.coalesce("shard", "start").alias("shard"),
-            (F.when(F.col("shard").isNotNull(), 0).otherwise(cells) + F.pmod(F.xxhash64("id"), F.lit(cells))).alias("cell"),
+            (F.when(F.col("whole"), 0).when(~F.col("whole"), cells).otherwise(2 * cells)
+             + F.pmod(F.xxhash64("id"), F.lit(cells))).alias("cell"),
         ),
         "wanted-shards",
     )

@@ -71,3 +71,11 @@ def test_shards_are_even_and_keep_copies_together(documents):
         groups.setdefault(text[r["doc_id"]], set()).add(r["shard"])
     assert sum(len(groups[f"copy {i}"]) == 1 for i in range(20)) >= 18
     assert shard_documents(documents([]), shards=7).isEmpty()
+
+
+def test_a_hot_text_does_not_cut_other_groups(documents):
+    rows = [(i, "hot") for i in range(1200)] + [(2000 + i, f"pair {i // 2}") for i in range(600)] + [(3000 + i, f"text {i}") for i in range(600)]
+    text, groups = dict(rows), {}
+    for r in shard_documents(documents(rows), shards=24).collect():
+        groups.setdefault(text[r["doc_id"]], set()).add(r["shard"])
+    assert all(len(groups[f"pair {i}"]) == 1 for i in range(300))
