@@ -170,7 +170,7 @@ def shard_documents(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", t
     """``doc_id, size, text_crc32, shard, slot`` of every document; equal texts are linked.
 
     ``size`` is the text's UTF-8 length plus 8; null has length 0 and counts as an
-    empty text.  Empty texts are not linked.  Other input columns are ignored.
+    empty text.  Other input columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = stored(
@@ -178,7 +178,7 @@ def shard_documents(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", t
             F.col(id_col).alias("id"),
             (F.octet_length(text) + 8).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.xxhash64(text, F.when(text == "", F.col(id_col))).alias("link"),
+            F.xxhash64(text).alias("link"),
         ),
         "document-sizes",
     )

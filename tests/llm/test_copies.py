@@ -79,3 +79,9 @@ def test_a_hot_text_does_not_cut_other_groups(documents):
     for r in shard_documents(documents(rows), shards=24).collect():
         groups.setdefault(text[r["doc_id"]], set()).add(r["shard"])
     assert all(len(groups[f"pair {i}"]) == 1 for i in range(300))
+
+
+def test_empty_texts_share_a_shard(documents):
+    rows = [(i, None if i % 2 else "") for i in range(20)] + [(100 + i, f"text {i}") for i in range(180)]
+    placed = shard_documents(documents(rows), shards=4).where("doc_id < 100")
+    assert placed.select("shard").distinct().count() == 1
