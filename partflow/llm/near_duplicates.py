@@ -30,6 +30,8 @@ SLOTS = BANDS * BAND_SLOTS
 SPREAD = 4.6
 #: Texts that the others of a band group are compared with, in each round after the first.
 HUBS = 8
+#: Members of a band group whose signatures one row holds when all pairs are screened.
+BLOCK = 256
 _WORD = re.compile(r"\w+")
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -155,9 +157,14 @@ def _multiset(shingle: bytes, count: bytes) -> tuple[np.ndarray, np.ndarray]:
     return values, np.bincount(place, counts)
 
 
+def _least_slots(threshold: float) -> float:
+    """Slots on which two texts agree that may be similar enough."""
+    return SLOTS * threshold - SPREAD * (SLOTS * threshold * (1 - threshold)) ** 0.5
+
+
 def _compare(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Exact similarity of pairs whose signatures agree on about as many slots as similar texts do."""
-    least = SLOTS * threshold - SPREAD * (SLOTS * threshold * (1 - threshold)) ** 0.5
+    least = _least_slots(threshold)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,6 +219,60 @@ def _met(members: DataFrame, hubs: DataFrame) -> DataFrame:
     return met.select("text", F.explode(F.expr("filter(hubs, hub -> hub.class <> text.class)")).alias("hub"))
 
 
+def _screen(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of texts of different classes whose signatures agree on enough slots, from rows of group members."""
+    least = _least_slots(threshold)
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            texts = lists.flatten()
+            ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
+            slots = np.frombuffer(b"".join(texts.field("slots").to_pylist()), np.uint8).reshape(-1, SLOTS)
+            classes = texts.field("class").dictionary_encode().indices.to_numpy(zero_copy_only=False)
+            blocks = texts.field("block").to_numpy(zero_copy_only=False)
+            for mixed, start, end in zip(batch.column(0).to_pylist(), ends, ends[1:], strict=False):
+                rows = max(1, 4_000_000 // (SLOTS * (end - start)))
+                for first in range(start, end, rows):
+                    one, all_ = slice(first, min(end, first + rows)), slice(start, end)
+                    # each pair once, and pairs within a block only where the block is alone
+                    open_ = classes[one, None] < classes[None, all_]
+                    if mixed:
+                        open_ &= blocks[one, None] != blocks[None, all_]
+                    a, b = np.nonzero(open_)
+                    a, b = a + first, b + start
+                    near = np.count_nonzero(slots[a] == slots[b], axis=1) >= least
+                    sides = [texts.field(c).take(pa.array(side[near])) for side in (a, b) for c in ("id", "class")]
+                    if near.any():
+                        yield pa.RecordBatch.from_arrays(sides, ["id_a", "class_a", "id_b", "class_b"])
+
+    return screen
+
+
+def _all_pairs(members: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
+    """``a, b`` for all texts of different classes that share a group and whose signatures agree on enough slots.
+
+    Large groups are dealt into blocks, and each two blocks are screened by themselves, so
+    no task holds a whole group and pairs that differ never become rows.
+    """
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")
+    signed = compared.select(F.col("doc_id").alias("id"), "slots")
+    dealt = members.join(members.groupBy("band").agg(blocks), "band").select(
+        "band", "text.id", "text.class", "blocks", F.pmod(F.xxhash64("text.id"), F.col("blocks")).cast("int").alias("block")
+    )
+    met = dealt.join(signed, "id").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    rows = met.groupBy("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        F.collect_list(F.struct("id", "class", "block", "slots")).alias("members")
+    )
+    kind = signed.schema["id"].dataType.simpleString()
+    found = map_batches(
+        rows.select((F.col("low") != F.col("high")).alias("mixed"), "members"), _screen(threshold),
+        f"id_a {kind}, class_a {kind}, id_b {kind}, class_b {kind}",
+    )
+    a, b = (F.struct(F.col(f"id_{s}").alias("id"), F.col(f"class_{s}").alias("class")) for s in "ab")
+    return found.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
 def _similar(pairs: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
     """The ``pairs (a, b)`` whose exact similarity reaches the threshold, as pairs of classes."""
     columns = ("slots", "shingles", "counts")
@@ -238,10 +299,10 @@ def near_duplicates(
     In the first round the members of a band group are compared with one of them,
     its hub, which is the member that shares groups with the most texts: n - 1 pairs for n texts, however large the group is.  Found links merge
     classes, and the hub, now compared with everyone, leaves the group.  Groups that
-    still span several classes go on with up to ``HUBS`` new hubs a round.  Rounds end
-    when no such group is left or a round finds no new link, so the work grows with the
-    size of a group, not its square.  A link can stay unseen only between texts that no
-    hub of any shared band joins, in a group where a whole round joined nothing.
+    still span several classes go on with up to ``HUBS`` new hubs a round.  When a round
+    finds no new link, all pairs that are still open are screened by their signatures, and
+    those that may be similar are compared too.  So every two texts that share a band are
+    compared unless they are in one class already.
     Null, empty and blank texts are alone in their class; other input columns are
     ignored; an empty table gives an empty result.
     """
@@ -262,17 +323,12 @@ def near_duplicates(
         F.struct(F.col("doc_id").alias("id"), F.col("doc_id").alias("class")).alias("text"), F.explode("bands").alias("band")
     )
     classes = contents.withColumnRenamed("id", "class_id")
-    compared = None
+    compared, last = None, False
     members = _with_reach(stored(_open_groups(members), "band-groups"))
-    while True:
+    while not last:
         members = stored(members if compared is None else _open_groups(members), "band-groups")
         if members.isEmpty():
             break
-        hubs = stored(_hubs(members, 1 if compared is None else HUBS), "band-hubs")
-        pairs = stored(
-            _met(members, hubs).select(F.least("text", "hub").alias("a"), F.greatest("text", "hub").alias("b")).distinct(),
-            "pairs",
-        )
         if compared is None:
             # texts alone in all their groups are never compared; hashing the ids spares sorting the texts
             grouped = members.select("text.id").distinct().hint("shuffle_hash")
@@ -280,10 +336,18 @@ def near_duplicates(
                 signed.select("doc_id", "shingles", "counts", "slots").join(grouped, F.col("doc_id") == F.col("id"), "left_semi"),
                 "compared-texts",
             )
-        links = stored(_similar(pairs, compared, threshold).select("a", "b").distinct(), "links")
-        if links.isEmpty():
-            break
+            per_group = 1
+        hubs = stored(_hubs(members, per_group), "band-hubs")
+        met = _met(members, hubs).select(F.least("text", "hub").alias("a"), F.greatest("text", "hub").alias("b")).distinct()
+        links = stored(_similar(stored(met, "pairs"), compared, threshold).select("a", "b").distinct(), "links")
+        per_group = HUBS
         members = members.join(hubs.withColumnRenamed("hub", "text"), ["band", "text"], "left_anti")
+        if links.isEmpty():
+            last = True
+            pairs = stored(_all_pairs(stored(_open_groups(members), "band-groups"), compared, threshold), "pairs")
+            links = stored(_similar(pairs, compared, threshold).select("a", "b").distinct(), "links")
+            if links.isEmpty():
+                break
         merged = connected_components(links)
         classes = classes.join(merged, F.col("class_id") == F.col("node"), "left").select(
             "content", F.coalesce("label", "class_id").alias("class_id")

@@ -56,6 +56,26 @@ def test_near_duplicates_match_all_pairs(documents):
     assert near_duplicates(documents([])).isEmpty()
 
 
+def test_similar_pairs_in_a_large_family_are_found(documents):
+    # all texts are made from one template and differ in some places; a few pairs differ in fewer
+    draw = random.Random(5)
+    template, rows = [f"w{i}" for i in range(400)], []
+    for i in range(300):
+        words = list(template)
+        for place in draw.sample(range(0, 400, 8), 12):
+            words[place] = f"own{i}"
+        rows.append((i, " ".join(words)))
+        if i % 10 == 0:
+            for place in draw.sample(range(4, 400, 8), 6):
+                words[place] = f"pair{i}"
+            rows.append((1000 + i, " ".join(words)))
+    sets = {i: {tuple(text.split()[k:k + 5]) for k in range(396)} for i, text in rows}
+    alike = [(a, b) for a, b in itertools.combinations(sets, 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates(documents(rows)).collect()}
+    assert len(alike) >= 30 and all(found[a] == found[b] for a, b in alike)
+    assert len(set(found.values())) >= 250
+
+
 def test_shards_are_even_and_keep_copies_together(documents):
     rows = [(i, f"text {i}") for i in range(300)] + [(1000 + i, f"copy {i % 20}") for i in range(80)]
     rows += [(2000 + i, "hot") for i in range(200)] + [(3000, None), (3001, "")]
