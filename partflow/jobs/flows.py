@@ -74,8 +74,27 @@ def _best_round(fm: bt.FittedModel, vec: DataFrame, patience: int, split_col: st
     return bt.stop_round(hist, patience)
 
 
+def _settled_fit(spark: SparkSession, train: DataFrame, vec: DataFrame, features: list[str], p: bt.BoostParams, path: str,
+                 patience: int, most: int) -> tuple[bt.FittedModel, int, bt.BoostParams]:
+    """A model trained until ``patience`` rounds after its best validation MCC, its best round and its settings.
+
+    ``p.rounds`` is only the first try: the model is fitted again with twice as many rounds
+    until that point is reached, up to ``most``.  Each try is saved beside ``path``.
+    """
+    prior, val = bt.class_prior(train), vec.where(F.col("split") == "val")
+    rounds = min(p.rounds, most)
+    while True:
+        p, saved = p.with_(rounds=rounds), f"{path}-{rounds}"
+        model = bt.load(saved) if _exists(spark, f"{saved}/metadata/_SUCCESS") else bt.fit(train, p)
+        fm = bt.attach(spark, model, features, saved, prior)
+        best, last = _best_round(fm, val, patience)
+        if last - best >= patience or rounds >= most:
+            return fm, best, p
+        rounds = min(2 * rounds, most)
+
+
 def train_and_predict(spark: SparkSession, tables_dir: str, run_dir: str | None = None, rounds: int = 100,
-                      patience: int = 10, val_fraction: float = 0.3, seed: int = 7) -> DataFrame:
+                      patience: int = 10, val_fraction: float = 0.3, seed: int = 7, most_rounds: int = 1000) -> DataFrame:
     """Raw tables to test decisions: features, split, early-stopped boosted trees, MCC threshold."""
     t = tables(spark, tables_dir)
     run_dir = run_dir or work_dir(spark, "train_and_predict")
@@ -85,25 +104,19 @@ def train_and_predict(spark: SparkSession, tables_dir: str, run_dir: str | None
         feats_df.where("is_train").select(KEY), val_fraction, seed))
     train_rows = feats_df.where("is_train").join(split, KEY)
     vec = bt.sized(bt.assemble(train_rows, features, keep=["split"]))
-    p = bt.BoostParams(rounds=rounds)
-    model_path = f"{run_dir}/model"
-    if _exists(spark, f"{model_path}/metadata/_SUCCESS"):
-        model = bt.load(model_path)
-    else:
-        model = bt.fit(vec.where(F.col("split") == "train"), p)
-    fm = bt.attach(spark, model, features, model_path, bt.class_prior(vec.where(F.col("split") == "train")))
-    best_round, _ = _best_round(fm, vec, patience)
+    fm, best_round, p = _settled_fit(spark, vec.where(F.col("split") == "train"), vec, features, bt.BoostParams(rounds=rounds),
+                                     f"{run_dir}/model", patience, most_rounds)
     limit = best_round + 1
     scored = fm.score_limit(vec, limit)
     curve = mt.mcc_curve(scored.select("split", "label", F.col("probability").alias("score")), by=["split"])
     th = {r["split"]: r for r in mt.best_threshold(curve, by=["split"]).collect()}
     threshold = (th["train"]["threshold"] + th["val"]["threshold"]) / 2
     imp = stage(spark, run_dir, "importance", lambda: bt.split_counts(fm.nodes.where(F.col("tree") < limit)))
-    write_json(spark, {"started": datetime.now(), "rounds": rounds, "best_round": best_round,
+    write_json(spark, {"started": datetime.now(), "rounds": p.rounds, "best_round": best_round,
                        "train_threshold": th["train"]["threshold"], "val_threshold": th["val"]["threshold"],
                        "threshold": threshold, "val_mcc": th["val"]["mcc"], "train_mcc": th["train"]["mcc"],
                        "class_prior": fm.prior, "params": p.as_record(), "n_features": len(features),
-                       "importance_rows": imp.count(), "model_file": model_path}, f"{run_dir}/record")
+                       "importance_rows": imp.count(), "model_file": fm.path}, f"{run_dir}/record")
     test = bt.assemble(feats_df.where(~F.col("is_train")), features, label=None)
     out = fm.score_limit(test, limit)
     return out.select(KEY, "probability", (F.col("probability") > F.lit(threshold)).cast("int").alias("prediction"))
@@ -167,7 +180,8 @@ def cv_auc_gap_model(spark: SparkSession, tables_dir: str, k: int = 4, rounds: i
         F.col("test_std").alias("test_auc_std"))
 
 
-def holdout_training_run(spark: SparkSession, tables_dir: str, k: int = 50, rounds: int = 60) -> DataFrame:
+def holdout_training_run(spark: SparkSession, tables_dir: str, k: int = 50, rounds: int = 60,
+                         patience: int = 10, most_rounds: int = 200) -> DataFrame:
     """Top-50 features, 64/16/20 split, positives tripled in training, holdout MCC at three thresholds."""
     t = tables(spark, tables_dir)
     ranked = sel.rank_features(sel.mean_importance(importance_runs(spark.read.parquet(table_path(tables_dir, "importance_runs")))))
@@ -181,9 +195,10 @@ def holdout_training_run(spark: SparkSession, tables_dir: str, k: int = 50, roun
     train = upsample_positives(rows.where(F.col("split") == "train")).drop("copy")
     vec_train = bt.sized(bt.assemble(train, chosen))
     vec_all = bt.assemble(rows, chosen, keep=["split"]).cache()
-    p = bt.BoostParams(eta=0.023, rounds=rounds)
-    fm = bt.attach(spark, bt.fit(vec_train, p), chosen, f"{out_dir}/model", bt.class_prior(vec_train))
-    scored = fm.score(vec_all).select("split", "label", F.col("probability").alias("score")).cache()
+    fm, best_round, p = _settled_fit(spark, vec_train, vec_all, chosen, bt.BoostParams(eta=0.023, rounds=rounds),
+                                     f"{out_dir}/model", patience, most_rounds)
+    limit = best_round + 1
+    scored = fm.score_limit(vec_all, limit).select("split", "label", F.col("probability").alias("score")).cache()
     best = {r["split"]: r["threshold"] for r in mt.best_threshold(mt.mcc_curve(scored, by=["split"]), by=["split"]).collect()}
     hold = scored.where(F.col("split") == "holdout")
     frames = []
@@ -193,8 +208,8 @@ def holdout_training_run(spark: SparkSession, tables_dir: str, k: int = 50, roun
         frames.append(c.select(F.lit(src).alias("threshold_source"), F.lit(best[src]).alias("threshold"), "mcc",
                                ((F.col("tp") + F.col("fp")) / n).alias("positive_rate")))
     result = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    bt.split_counts(fm.nodes).write.parquet(f"{out_dir}/importance")
-    write_json(spark, {"features": chosen, "thresholds": best, "params": p.as_record()}, f"{out_dir}/record")
+    bt.split_counts(fm.nodes.where(F.col("tree") < limit)).write.parquet(f"{out_dir}/importance")
+    write_json(spark, {"features": chosen, "best_round": best_round, "thresholds": best, "params": p.as_record()}, f"{out_dir}/record")
     return result
 
 
@@ -235,7 +250,7 @@ def parameter_sweep(spark: SparkSession, tables_dir: str, rounds: int = 40, pati
 
 
 def shard_window_importance(spark: SparkSession, tables_dir: str, width: int = 6, step: int = 3, n: int = 24,
-                            rounds: int = 30, parallelism: int | None = None) -> DataFrame:
+                            rounds: int = bt.BoostParams.rounds, parallelism: int | None = None) -> DataFrame:
     """Split-count importance of models trained on overlapping windows of consecutive shards."""
     t = tables(spark, tables_dir)
     df = _numeric_and_dates(t)
