@@ -64,8 +64,8 @@ def host_edges(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     return edges.join(total, "source").select("source", "target", (F.col("count") / F.col("total")).alias("share"))
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, steps: int = 6, damping: float = 0.85) -> DataFrame:
-    """``host, trust, distrust`` after ``steps`` rounds over ``edges (source, target, share)``.
+def spread_trust(edges: DataFrame, seeds: DataFrame, tolerance: float = 1e-6, damping: float = 0.85) -> DataFrame:
+    """``host, trust, distrust`` over ``edges (source, target, share)``, once all scores together change by less than ``tolerance``.
 
     ``seeds (host, trusted, blocked)`` holds non-negative weights.  Trust follows the
     edges and distrust goes against them, both returning to their seeds with a
@@ -86,12 +86,19 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, steps: int = 6, damping: fl
         "host-seeds",
     )
     scores = start
-    for _ in range(steps):
+    change = 1.0
+    while change >= tolerance:
         moved = scores.join(moves, (scores["host"] == moves["source"]) & (scores["kind"] == moves["kind"])).select(
-            scores["kind"], F.col("target").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")
+            scores["kind"], F.col("target").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"), F.lit(0.0).alias("old")
         )
-        kept = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
-        scores = stored(moved.unionByName(kept).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores")
+        kept = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"), F.lit(0.0).alias("old"))
+        before = scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("old"))
+        step = stored(
+            moved.unionByName(kept).unionByName(before).groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("old").alias("old")),
+            "host-scores",
+        )
+        change = step.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
+        scores = step.where("score > 0").select("kind", "host", "score")
     return scores.groupBy("host").agg(
         *(F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind) for kind in ("trust", "distrust"))
     )

@@ -44,3 +44,10 @@ def test_trust_follows_links_and_distrust_goes_against_them(spark):
     seeds = spark.createDataFrame([("good", 1, 0), ("bad", 0, 1)], "host string, trusted long, blocked long")
     found = {r["host"]: r for r in spread_trust(edges, seeds).collect()}
     assert found["a"]["trust"] > 0 == found["a"]["distrust"] and found["b"]["distrust"] > 0 == found["b"]["trust"]
+
+
+def test_distrust_reaches_far_hosts(spark):
+    edges = spark.createDataFrame([(f"h{i + 1}", f"h{i}", 1.0) for i in range(9)], "source string, target string, share double")
+    seeds = spark.createDataFrame([("h0", 0, 1)], "host string, trusted long, blocked long")
+    found = {r["host"]: r["distrust"] for r in spread_trust(edges, seeds).collect()}
+    assert abs(found["h9"] - 0.15 * 0.85**9) < 1e-6
