@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ ROTATION_ROWS = 10_000
 
 def matrix(column: pa.Array, width: int) -> np.ndarray:
     """Rows of equal width; shorter vectors end in zeros."""
-    lengths = pa.compute.list_value_length(column).to_numpy(zero_copy_only=False).astype(np.int64)
+    lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False).astype(np.int64)
     values = column.flatten().to_numpy(zero_copy_only=False)
     rows = np.zeros((len(column), width))
     place = np.repeat(np.arange(len(column)), lengths)
