@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partflow.session import work_dir
 
-#: Rows in one Arrow batch; texts can be long, so a batch must hold few of them.
-BATCH_ROWS = 512
-_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Bytes that a function gets at once, unless a single row takes more.
+PART_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,16 +28,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    if len(batch) < 2 or batch.nbytes <= PART_BYTES:
+        yield batch
+    else:
+        half = len(batch) // 2
+        yield from _in_parts(batch.slice(0, half))
+        yield from _in_parts(batch.slice(half))
+
+
 def map_batches(
     df: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """``mapInArrow`` with batches small enough for long texts."""
-    conf = df.sparkSession.conf
-    if not 0 < int(conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
-        conf.set(_BATCH_SETTING, BATCH_ROWS)
-    return df.mapInArrow(function, schema)
+    """``mapInArrow`` in parts of few bytes, as texts can be long."""
+    return df.mapInArrow(lambda batches: function(part for batch in batches for part in _in_parts(batch)), schema)
 
 
 def texts_of(column: pa.Array) -> list[str]:
