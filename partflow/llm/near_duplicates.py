@@ -28,9 +28,7 @@ SLOTS = BANDS * BAND_SLOTS
 #: Pairs go to the exact check unless they agree on fewer slots than expected by this many standard
 #: deviations, which happens to about one in 100,000 pairs that are similar enough.
 SPREAD = 4.6
-#: Texts that the others of a band group are compared with, in each round after the first.
-HUBS = 8
-#: Members of a band group whose signatures one row holds when all pairs are screened.
+#: Members of a band group that one row holds when all pairs are compared.
 BLOCK = 256
 _WORD = re.compile(r"\w+")
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -197,80 +195,105 @@ def _with_reach(members: DataFrame) -> DataFrame:
     return members.join(reach, F.col("text.id") == F.col("id")).select("band", "text", "reach")
 
 
-def _hubs(members: DataFrame, per_group: int) -> DataFrame:
-    """Up to ``per_group`` texts of each band group, those with the widest reach: ``band, hub``.
-
-    All groups prefer the same texts, so that a pair is seldom met in two rounds.
-    """
-    order = F.xxhash64("text.id")
-    share = [F.pmod(order, F.lit(per_group))] if per_group > 1 else []
-    widest = F.max_by("text", F.struct("reach", order)).alias("hub")
-    return members.groupBy("band", *share).agg(widest).select("band", "hub")
-
-
-def _met(members: DataFrame, hubs: DataFrame) -> DataFrame:
-    """``text, hub`` for each text and the hubs of other classes in any of its groups, each hub once.
+def _hubs(members: DataFrame) -> DataFrame:
+    """The text of each band group that has the widest reach: ``band, hub``."""
+    return members.groupBy("band").agg(F.max_by("text", F.struct("reach", F.xxhash64("text.id"))).alias("hub"))
+
+
+class Block:
+    """Texts of one band group, laid out so that one of them is compared with many others at once."""
+
+    def __init__(self, texts: pa.StructArray) -> None:
+        self.slots = np.frombuffer(b"".join(texts.field("slots").to_pylist()), np.uint8).reshape(-1, SLOTS)
+        self.bands = texts.field("bands").flatten().to_numpy().reshape(-1, BANDS)
+        self.blocks = texts.field("block").to_numpy()
+        self.classes = texts.field("class")
+        self.root = self.classes.dictionary_encode().indices.to_numpy().copy()
+        self.sets = list(zip(texts.field("shingles").to_pylist(), texts.field("counts").to_pylist(), strict=True))
+        values = [np.frombuffer(shingle, "<u4") for shingle, _ in self.sets]
+        counts = [np.frombuffer(count, "<u4") if count else np.ones(len(value)) for value, (_, count) in zip(values, self.sets, strict=True)]
+        self.size = np.array([len(value) for value in values])
+        self.start = np.cumsum(self.size) - self.size
+        self.total = np.array([count.sum() for count in counts], float)
+        self.code = np.unique(np.concatenate(values), return_inverse=True)[1]
+        self.count = np.concatenate(counts).astype(float)
+        self.other = np.zeros(self.code.max() + 1)
+
+    def most_similar(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Upper bounds of the similarity of ``one`` with the ``others``; exact if no shingle repeats.
+
+        With a shingle d of both texts, every ratio max(a(x) / a(d), b(x) / b(d)) is at least
+        max(a(x), b(x)) / max(a(d), b(d)).
+        """
+        own = slice(self.start[one], self.start[one] + self.size[one])
+        self.other[self.code[own]] = self.count[own]
+        size = self.size[others]
+        first = np.cumsum(size) - size
+        at = np.arange(size.sum()) + np.repeat(self.start[others] - first, size)
+        mine, theirs = self.other[self.code[at]], self.count[at]
+        self.other[self.code[own]] = 0
+        common = mine > 0
+        shared = np.add.reduceat(np.where(common, np.maximum(mine, theirs), 0), first)
+        only = np.add.reduceat(np.where(common, 0, theirs), first) + self.total[one] - np.add.reduceat(mine, first)
+        return shared / (shared + only)
+
+    def links(self, band: int, mixed: bool, threshold: float) -> Iterator[tuple[int, int]]:
+        """Places of similar texts of different classes; classes that have met are not linked again.
+
+        Two texts that share several bands are compared in the first of them only, and two
+        of the same block only where the block is alone.
+        """
+        least = _least_slots(threshold)
+        for one in range(len(self.root) - 1):
+            open_ = self.root[one + 1 :] != self.root[one]
+            if mixed:
+                open_ &= self.blocks[one + 1 :] != self.blocks[one]
+            others = np.flatnonzero(open_) + one + 1
+            if len(others):
+                others = others[self.bands[one][(self.bands[others] == self.bands[one]).argmax(1)] == band]
+                others = others[np.count_nonzero(self.slots[others] == self.slots[one], axis=1) >= least]
+            if len(others):
+                # shingles were cut to four bytes, so two of them may have met
+                others = others[self.most_similar(one, others) >= threshold - 1e-3]
+            for other in others.tolist():
+                if self.root[one] != self.root[other]:
+                    (a, x), (b, y) = _multiset(*self.sets[one]), _multiset(*self.sets[other])
+                    if similarity(a, b, x, y) >= threshold:
+                        self.root[self.root == self.root[other]] = self.root[one]
+                        yield one, other
+
+
+def _link(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between classes, from rows that hold the members of one or two blocks of a band group."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for band, mixed, texts in zip(*batch.columns, strict=True):
+                block = Block(texts.values)
+                found = np.array([*block.links(band.as_py(), mixed.as_py(), threshold)], np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([block.classes.take(pa.array(side)) for side in found.T], ["a", "b"])
 
-    A text often meets the same hub in many groups.  Its hubs are gathered first, at most
-    ``HUBS`` for each of its ``BANDS`` groups, so that such repeats never become rows.
-    """
-    lists = hubs.groupBy("band").agg(F.collect_list("hub").alias("hubs"))
-    met = members.join(lists, "band").groupBy("text").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs"))
-    return met.select("text", F.explode(F.expr("filter(hubs, hub -> hub.class <> text.class)")).alias("hub"))
+    return link
 
 
-def _screen(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of texts of different classes whose signatures agree on enough slots, from rows of group members."""
-    least = _least_slots(threshold)
+def _all_links(members: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: classes to be merged, after all texts of different classes that share a band were compared.
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(1)
-            texts = lists.flatten()
-            ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
-            slots = np.frombuffer(b"".join(texts.field("slots").to_pylist()), np.uint8).reshape(-1, SLOTS)
-            classes = texts.field("class").dictionary_encode().indices.to_numpy(zero_copy_only=False)
-            blocks = texts.field("block").to_numpy(zero_copy_only=False)
-            for mixed, start, end in zip(batch.column(0).to_pylist(), ends, ends[1:], strict=False):
-                rows = max(1, 4_000_000 // (SLOTS * (end - start)))
-                for first in range(start, end, rows):
-                    one, all_ = slice(first, min(end, first + rows)), slice(start, end)
-                    # each pair once, and pairs within a block only where the block is alone
-                    open_ = classes[one, None] < classes[None, all_]
-                    if mixed:
-                        open_ &= blocks[one, None] != blocks[None, all_]
-                    a, b = np.nonzero(open_)
-                    a, b = a + first, b + start
-                    near = np.count_nonzero(slots[a] == slots[b], axis=1) >= least
-                    sides = [texts.field(c).take(pa.array(side[near])) for side in (a, b) for c in ("id", "class")]
-                    if near.any():
-                        yield pa.RecordBatch.from_arrays(sides, ["id_a", "class_a", "id_b", "class_b"])
-
-    return screen
-
-
-def _all_pairs(members: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
-    """``a, b`` for all texts of different classes that share a group and whose signatures agree on enough slots.
-
-    Large groups are dealt into blocks, and each two blocks are screened by themselves, so
-    no task holds a whole group and pairs that differ never become rows.
+    Large groups are dealt into blocks, and each two blocks are compared by themselves, so
+    no task holds a whole group.  Pairs never become rows, only the links that merge classes do.
     """
     blocks = F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")
-    signed = compared.select(F.col("doc_id").alias("id"), "slots")
     dealt = members.join(members.groupBy("band").agg(blocks), "band").select(
         "band", "text.id", "text.class", "blocks", F.pmod(F.xxhash64("text.id"), F.col("blocks")).cast("int").alias("block")
     )
-    met = dealt.join(signed, "id").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    met = dealt.join(compared.withColumnRenamed("doc_id", "id"), "id").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     rows = met.groupBy("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
-        F.collect_list(F.struct("id", "class", "block", "slots")).alias("members")
+        F.collect_list(F.struct("id", "class", "block", "slots", "bands", "shingles", "counts")).alias("members")
     )
-    kind = signed.schema["id"].dataType.simpleString()
-    found = map_batches(
-        rows.select((F.col("low") != F.col("high")).alias("mixed"), "members"), _screen(threshold),
-        f"id_a {kind}, class_a {kind}, id_b {kind}, class_b {kind}",
+    kind = members.schema["text"].dataType["class"].dataType.simpleString()
+    return map_batches(
+        rows.select("band", (F.col("low") != F.col("high")).alias("mixed"), "members"), _link(threshold), f"a {kind}, b {kind}"
     )
-    a, b = (F.struct(F.col(f"id_{s}").alias("id"), F.col(f"class_{s}").alias("class")) for s in "ab")
-    return found.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
 def _similar(pairs: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
@@ -286,6 +309,15 @@ def _similar(pairs: DataFrame, compared: DataFrame, threshold: float) -> DataFra
     return map_batches(sets, _compare(threshold), f"a {kind}, b {kind}, similarity double").where(f"similarity >= {threshold}")
 
 
+def _merged(classes: DataFrame, members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``classes`` and ``members`` with the classes that the ``links`` connect made one."""
+    merged = connected_components(links)
+    return (
+        classes.join(merged, F.col("class_id") == F.col("node"), "left").select("content", F.coalesce("label", "class_id").alias("class_id")),
+        members.join(merged, F.col("class") == F.col("node"), "left").select("band", "id", F.coalesce("label", "class").alias("class")),
+    )
+
+
 def near_duplicates(
     docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -296,13 +328,12 @@ def near_duplicates(
     and ``class_id`` its smallest document id.  Texts with the same shingles are
     merged first, so copies are never compared with each other.
 
-    In the first round the members of a band group are compared with one of them,
-    its hub, which is the member that shares groups with the most texts: n - 1 pairs for n texts, however large the group is.  Found links merge
-    classes, and the hub, now compared with everyone, leaves the group.  Groups that
-    still span several classes go on with up to ``HUBS`` new hubs a round.  When a round
-    finds no new link, all pairs that are still open are screened by their signatures, and
-    those that may be similar are compared too.  So every two texts that share a band are
-    compared unless they are in one class already.
+    First the members of a band group are compared with one of them, its hub, which is the
+    member that shares groups with the most texts: n - 1 pairs for n texts, however large the
+    group is.  Found links merge classes.  In groups that still span several classes, all texts
+    of different classes are then compared.  So every two texts that share a band are compared
+    unless they are in one class already.
+
     Null, empty and blank texts are alone in their class; other input columns are
     ignored; an empty table gives an empty result.
     """
@@ -323,38 +354,21 @@ def near_duplicates(
         F.struct(F.col("doc_id").alias("id"), F.col("doc_id").alias("class")).alias("text"), F.explode("bands").alias("band")
     )
     classes = contents.withColumnRenamed("id", "class_id")
-    compared, last = None, False
     members = _with_reach(stored(_open_groups(members), "band-groups"))
-    while not last:
-        members = stored(members if compared is None else _open_groups(members), "band-groups")
-        if members.isEmpty():
-            break
-        if compared is None:
-            # texts alone in all their groups are never compared; hashing the ids spares sorting the texts
-            grouped = members.select("text.id").distinct().hint("shuffle_hash")
-            compared = stored(
-                signed.select("doc_id", "shingles", "counts", "slots").join(grouped, F.col("doc_id") == F.col("id"), "left_semi"),
-                "compared-texts",
-            )
-            per_group = 1
-        hubs = stored(_hubs(members, per_group), "band-hubs")
-        met = _met(members, hubs).select(F.least("text", "hub").alias("a"), F.greatest("text", "hub").alias("b")).distinct()
-        links = stored(_similar(stored(met, "pairs"), compared, threshold).select("a", "b").distinct(), "links")
-        per_group = HUBS
-        members = members.join(hubs.withColumnRenamed("hub", "text"), ["band", "text"], "left_anti")
-        if links.isEmpty():
-            last = True
-            pairs = stored(_all_pairs(stored(_open_groups(members), "band-groups"), compared, threshold), "pairs")
-            links = stored(_similar(pairs, compared, threshold).select("a", "b").distinct(), "links")
-            if links.isEmpty():
-                break
-        merged = connected_components(links)
-        classes = classes.join(merged, F.col("class_id") == F.col("node"), "left").select(
-            "content", F.coalesce("label", "class_id").alias("class_id")
-        )
-        members = members.join(merged, F.col("text.class") == F.col("node"), "left").select(
-            "band", F.struct("text.id", F.coalesce("label", "text.class").alias("class")).alias("text"), "reach"
-        )
+    members = stored(members, "band-groups")
+    # texts alone in all their groups are never compared; hashing the ids spares sorting the texts
+    grouped = members.select("text.id").distinct().hint("shuffle_hash")
+    compared = stored(signed.drop("content").join(grouped, F.col("doc_id") == F.col("id"), "left_semi"), "compared-texts")
+
+    hubs = stored(_hubs(members), "band-hubs")
+    met = members.join(hubs, "band").where("text.class <> hub.class").select(
+        F.least("text", "hub").alias("a"), F.greatest("text", "hub").alias("b")
+    ).distinct()
+    near = _similar(stored(met, "pairs"), compared, threshold).select("a", "b").distinct()
+    classes, members = _merged(classes, members.select("band", "text.*"), stored(near, "links"))
+    members = members.join(hubs.withColumnRenamed("hub", "text").select("band", "text.id"), ["band", "id"], "left_anti")
+    members = stored(_open_groups(members.select("band", F.struct("id", "class").alias("text"))), "band-groups")
+    classes, _ = _merged(classes, members.select("band", "text.*"), stored(_all_links(members, compared, threshold).distinct(), "links"))
     classes = stored(classes, "classes")
     labelled = stored(
         signed.select("doc_id", "content").join(classes, "content", "left").select(
