@@ -2,9 +2,9 @@
 
 The patterns find e-mail and IP addresses, card and phone numbers.  A later
 mention often lacks what the pattern needs, such as a phone number's country code.  A
-skip-chain conditional random field therefore joins the tokens of a text that
-carry digits or an ``@``: neighbours, and distant tokens with the same letters
-and digits.  Loopy belief propagation then gives repeated mentions one label.
+skip-chain conditional random field therefore joins the mentions of a text, its tokens
+with digits or an ``@``: neighbours, and distant mentions that end in the same digits or
+have the same name.  Loopy belief propagation then gives repeated mentions one label.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", *KINDS)
 #: Hashed token shapes for which label counts are kept.
 SHAPES = 4096
+#: Last digits or letters by which mentions are linked; links by fewer are weaker, as those repeat by chance.
+KEY = 7
+#: Least probability that a mention's shape leaves to each kind.
+DOUBT = 0.01
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _EMAIL = re.compile(_LOCAL + r"++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -35,6 +39,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _TOKEN_END = re.compile(r"\s|$")
+_NUMBER = re.compile(r"[(+]*[0-9][0-9().+/-]*[,;:!?]*")
 _LUHN = [[int(d) for d in "0123456789"], [int(d) for d in "0246813579"]]
 
 
@@ -69,61 +74,86 @@ def find_patterns(text: str) -> list[tuple[str, int, int]]:
 
 
 @dataclass
-class Tokens:
-    """The tokens of a text that carry a digit or an ``@``."""
+class Mentions:
+    """What may be personal data in a text: pattern matches, and other tokens with a digit or an ``@``."""
 
     spans: list[tuple[int, int]]
-    labels: np.ndarray  # that of the pattern match they touch, or 0
+    labels: np.ndarray  # of pattern matches, else 0
     shapes: np.ndarray
     near: np.ndarray  # pairs of neighbours
-    alike: np.ndarray  # pairs of a token and the next one with the same letters and digits
+    alike: np.ndarray  # pairs with the same key, the pattern match first if there is one
+    strength: np.ndarray  # of the pairs in alike, up to 1
 
 
-def tokens_of(text: str, found: list[tuple[str, int, int]]) -> Tokens:
-    spans, at = [], 0
+def _key(text: str) -> str:
+    """What a mention shares with others of the same thing: last digits of a number, or the name before an ``@``."""
+    if _NUMBER.match(text) and not re.search(r"[^\W\d]", text):
+        return _NOT_DIGIT.sub("", text)[-KEY:]
+    return re.sub(r"\W", "", text.lower().partition("@")[0])
+
+
+def mentions_of(text: str, found: list[tuple[str, int, int]]) -> Mentions:
+    known: list[tuple[int, int, int]] = []
+    for kind, start, end in sorted(found, key=lambda span: span[1:]):
+        if not known or start >= known[-1][1]:
+            known.append((start, end, LABELS.index(kind)))
+    units, at, place, number_end = [], 0, 0, None
     while mark := _MARK.search(text, at):
         start = mark.start()
         while start > at and not text[start - 1].isspace():
             start -= 1
         at = _TOKEN_END.search(text, mark.end()).start()
-        spans.append((start, at))
-    labels = np.zeros(len(spans), np.int64)
-    starts = np.array([s for s, _ in spans], np.int64)
-    ends = np.array([e for _, e in spans], np.int64)
-    for kind, start, end in reversed(found):
-        labels[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)] = LABELS.index(kind)
+        while place < len(known) and known[place][1] <= start:
+            place += 1
+        if place < len(known) and known[place][0] < at:
+            at, number_end = max(at, known[place][1]), None  # the match stands for its tokens
+            continue
+        digits = _NUMBER.fullmatch(text, start, at)
+        if digits and start - 1 == number_end:
+            units[-1] = (units[-1][0], at, 0)  # a number written with spaces
+        else:
+            units.append((start, at, 0))
+        number_end = at if digits and text[at - 1] not in ".,;:!?" else None
+    units = sorted(units + known)
+    labels = np.array([label for *_, label in units], np.int64)
     shapes, alike, last = [], [], {}
-    for i, (start, end) in enumerate(spans):
-        token = text[start:end].lower()
-        shape = re.sub(r"[^\W\d]+", "a", re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 20)}>", token))
+    keys = [_key(text[start:end]) for start, end, _ in units]
+    # an IP address is always found whole
+    first = {key: i for i, key in reversed([*enumerate(keys)]) if labels[i] and KINDS[labels[i] - 1] != "ip"}
+    for i, ((start, end, _), key) in enumerate(zip(units, keys, strict=True)):
+        shape = re.sub(r"[^\W\d]+", "a", re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 20)}>", text[start:end].lower()))
         shapes.append(zlib.crc32(shape.encode("utf-8", "replace")) % SHAPES)
-        key = re.sub(r"\W", "", token.partition("@")[0])
-        if len(key) >= 6:  # shorter ones repeat by chance
-            if key in last:
-                alike.append((last[key], i))
-            last[key] = i
-    near = [(i, i + 1) for i in range(len(spans) - 1) if spans[i + 1][0] - spans[i][1] == 1]
+        other = first.get(key, last.get(key, i))
+        if key and other != i:
+            alike.append((other, i))
+        last[key] = i
+    near = [(i, i + 1) for i in range(len(units) - 1) if units[i + 1][0] - units[i][1] == 1]
     pairs = [np.array(p, np.int64).reshape(-1, 2) for p in (near, alike)]
-    return Tokens(spans, labels, np.array(shapes, np.int64), *pairs)
+    strength = np.array([min(1.0, len(keys[i]) / KEY) for _, i in alike])
+    return Mentions([unit[:2] for unit in units], labels, np.array(shapes, np.int64), *pairs, strength)
 
 
 @dataclass
 class Field:
-    """Potentials of the random field: of each shape and label, and for equal labels of neighbours and of like tokens."""
+    """Potentials of the random field: of each shape and label, and for equal labels of neighbours and of like mentions."""
 
     shape: np.ndarray
     near: float
     alike: float
 
-    def marginals(self, tokens: Tokens, steps: int = 30) -> np.ndarray:
-        """Label probabilities of each token by loopy belief propagation; pattern matches keep their label."""
-        unary = np.exp(self.shape[tokens.shapes])
-        known = tokens.labels > 0
-        unary[known] = np.eye(len(LABELS))[tokens.labels[known]]
-        edges = np.concatenate([tokens.near, tokens.alike])
-        gain = np.exp(np.repeat([self.near, self.alike], [len(tokens.near), len(tokens.alike)])) - 1
+    def potentials(self, mentions: Mentions) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Those of each mention and label, the linked pairs, and how much more likely each pair is with equal labels."""
+        unary = np.exp(self.shape[mentions.shapes])
+        known = mentions.labels > 0
+        unary[known] = np.eye(len(LABELS))[mentions.labels[known]]
+        weight = np.concatenate([np.full(len(mentions.near), self.near), self.alike * mentions.strength])
+        return unary, np.concatenate([mentions.near, mentions.alike]), np.exp(weight)
+
+    def marginals(self, mentions: Mentions, steps: int = 50) -> np.ndarray:
+        """Label probabilities of each mention by loopy belief propagation; pattern matches keep their label."""
+        unary, edges, equal = self.potentials(mentions)
         source, target = np.concatenate([edges, edges[:, ::-1]]).T
-        gain = np.concatenate([gain, gain])[:, None]
+        gain = np.concatenate([equal, equal])[:, None] - 1
         opposite = np.roll(np.arange(len(source)), len(edges))
         messages = np.full((len(source), len(LABELS)), 1 / len(LABELS))
         belief = unary / unary.sum(1, keepdims=True)
@@ -137,7 +167,7 @@ class Field:
             np.add.at(total, target, np.log(messages))
             belief = unary * np.exp(total - total.max(1, keepdims=True))
             belief /= belief.sum(1, keepdims=True)
-            if moved < 1e-4:
+            if moved < 1e-6:
                 break
         return belief
 
@@ -145,8 +175,11 @@ class Field:
 def fit_field(docs: DataFrame, text_col: str = "text") -> Field:
     """Potentials from label counts over all texts, with the pattern matches as labels.
 
-    Each part of the field is fitted alone: shapes by their label frequencies, pairs by how
-    often both ends agree.  The driver gets one row for each shape and label at most.
+    Shapes are fitted by their label frequencies; mentions that a link could explain are left
+    out, as their label is not known.  The strength of links comes from repeated pattern
+    matches: the later one is hidden, with its shape, and the link alone has to give its label
+    as often as it is right.  Neighbours are fitted by how often they agree.  The driver gets one
+    row for each shape and label at most.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,12 +187,15 @@ def fit_field(docs: DataFrame, text_col: str = "text") -> Field:
         for batch in batches:
             for text in texts_of(batch.column(0)):
                 if _MARK.search(text):
-                    tokens = tokens_of(text, find_patterns(text))
-                    np.add.at(shapes, (tokens.shapes, tokens.labels), 1)
-                    for i, edges in enumerate((tokens.near, tokens.alike)):
-                        a, b = tokens.labels[edges].T
-                        agree = int(((a == b) & (a > 0)).sum())
-                        pairs[2 * i : 2 * i + 2] += agree, int(((a > 0) | (b > 0)).sum()) - agree
+                    m = mentions_of(text, find_patterns(text))
+                    a, b = m.labels[m.alike].T
+                    hidden = np.zeros(len(m.spans), bool)
+                    hidden[m.alike[(a > 0) & (b == 0), 1]] = True
+                    np.add.at(shapes, (m.shapes[~hidden], m.labels[~hidden]), 1)
+                    both = (a > 0) & (b > 0)
+                    c, d = m.labels[m.near].T
+                    agree = (c == d) & (c > 0)
+                    pairs += agree.sum(), ((c > 0) | (d > 0)).sum() - agree.sum(), (both & (a == b)).sum(), (both & (a != b)).sum()
         counts = np.concatenate([shapes.ravel(), pairs])
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["place", "n"])
@@ -167,11 +203,23 @@ def fit_field(docs: DataFrame, text_col: str = "text") -> Field:
     counts = np.zeros(SHAPES * len(LABELS) + 4)
     for place, n in map_batches(docs.select(text_col), count, "place bigint, n bigint").groupBy("place").agg(F.sum("n")).collect():
         counts[place] = n
-    shapes, pairs = counts[:-4].reshape(SHAPES, -1), counts[-4:] + 1
+    shapes, (near, not_near, alike, not_alike) = counts[:-4].reshape(SHAPES, -1), counts[-4:]
     # a shape that was never seen is most likely none of the kinds
-    shapes = shapes + np.array([1.0, *[0.01] * len(KINDS)])
-    near, alike = np.clip(np.log(pairs[0::2] / pairs[1::2]), 0, 5)
-    return Field(np.log(shapes / shapes.sum(1, keepdims=True)), float(near), float(alike))
+    shapes = shapes + np.eye(len(LABELS))[0]
+    shapes = np.maximum(shapes / shapes.sum(1, keepdims=True), DOUBT)
+    odds = (alike + 1) / (not_alike + 0.05)
+    return Field(np.log(shapes), float(np.clip(np.log((near + 1) / (not_near + 1)), 0, 5)), float(np.log(odds / DOUBT)))
+
+
+def _shared_part(text: str, start: int, end: int, model: str) -> int:
+    """Where the digits that a number shares with the end of the ``model`` begin."""
+    digits, at = _NOT_DIGIT.sub("", model), end
+    for place in range(end - 1, start - 1, -1):
+        if text[place].isdigit():
+            if not digits or text[place] != digits[-1]:
+                break
+            digits, at = digits[:-1], place
+    return at - (at > start and text[at - 1] in "(+")
 
 
 def find_personal_data(text: str, field: Field, min_probability: float = 0.9) -> list[tuple[str, int, int, bool]]:
@@ -180,14 +228,17 @@ def find_personal_data(text: str, field: Field, min_probability: float = 0.9) ->
         return []
     found = find_patterns(text)
     spans = [(*span, True) for span in found]
-    tokens = tokens_of(text, found)
-    if (tokens.labels == 0).any():
-        belief = field.marginals(tokens)
-        for i in np.flatnonzero((tokens.labels == 0) & (belief[:, 1:].max(1) >= min_probability)).tolist():
-            start, end = tokens.spans[i]
+    if found:  # without a match, nothing in the text tells what else may be personal
+        mentions = mentions_of(text, found)
+        belief = field.marginals(mentions)
+        model = {b: a for a, b in mentions.alike.tolist() if mentions.labels[a]}
+        for i in np.flatnonzero((mentions.labels == 0) & (belief[:, 1:].max(1) >= min_probability)).tolist():
+            start, end = mentions.spans[i]
             token = text[start:end]
             start += len(token) - len(token.lstrip(".,;:!?\"'<>[]{}"))
             end -= len(token) - len(token.rstrip(".,;:!?\"'<>[]{}"))
+            if i in model and _NUMBER.match(text, start, end):
+                start = _shared_part(text, start, end, text[slice(*mentions.spans[model[i]])])
             if start < end:
                 spans.append((KINDS[int(belief[i, 1:].argmax())], start, end, False))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))

@@ -1,9 +1,11 @@
 """Languages, personal data, licences, tokens and packing on small made-up texts."""
 
+import itertools
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -74,14 +76,50 @@ def test_personal_data_spans(documents):
     assert masked[1].startswith("mail <email>, <email> or <phone> and") and masked[2] is None
 
 
-def test_repeated_mentions_share_a_label():
-    # made-up numbers for the test
-    shape = np.log(np.tile([0.6, 0.1, 0.1, 0.1, 0.1], (personal_data.SHAPES, 1)))
-    text = "call +1 (555) 010-2345 today. Later: 010-2345, not 777"
-    linked = personal_data.find_personal_data(text, personal_data.Field(shape, 0.0, 6.0))
-    assert [(k, text[a:b]) for k, a, b, _ in linked] == [("phone", "+1 (555) 010-2345"), ("phone", "010-2345")]
-    alone = personal_data.find_personal_data(text, personal_data.Field(shape, 0.0, 0.0))
-    assert len(alone) == 1
+def test_repeated_mentions_are_found(documents):
+    # made-up numbers and names for the test
+    texts = {
+        1: "call +1 (555) 010-2345 today. Later: 010-2345, not 777 1234. Or 555 010 2345! " + "on 12 010.2345 " * 8,
+        2: "card 4111 1111 1111 1111 ok; then 4111.1111.1111.1111. Year 1111 " + "or 1111 1111 1111, " * 8,
+        3: "mail jo.smith84@ex.org, then jo.smith84 and a1@b.org on paper a1",
+        4: "1 2 3 " * 20_000,
+    }
+    field = personal_data.fit_field(documents([*texts.items(), (5, None), (6, "item 7 and 8")]))
+    found = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][s["start"] : s["end"]]) for s in r["spans"] if not s["by_pattern"]]
+             for r in personal_data.personal_data(documents(texts.items()), field).collect()}
+    assert found == {
+        1: [("phone", "010-2345"), ("phone", "555 010 2345"), *[("phone", "010.2345")] * 8],
+        2: [("card", "4111.1111.1111.1111"), *[("card", "1111 1111 1111")] * 8],
+        3: [("email", "jo.smith84")],
+        4: [],
+    }
+
+
+def test_messages_give_exact_probabilities():
+    # without loops belief propagation is exact; with them it stays close
+    text = "a1 b22 a1 c333 b22 a1"
+    mentions = personal_data.mentions_of(text, [("email", 0, 2)])
+    draw = np.random.default_rng(4)
+    for near, room in ((0.0, 1e-3), (0.4, 0.05)):
+        field = personal_data.Field(np.log(draw.dirichlet(np.ones(5), personal_data.SHAPES)), near, 2.5)
+        unary, edges, equal = field.potentials(mentions)
+        exact = np.zeros_like(unary)
+        for labels in itertools.product(range(5), repeat=len(unary)):
+            weight = np.prod(unary[range(len(unary)), labels]) * np.prod([e for (a, b), e in zip(edges, equal) if labels[a] == labels[b]])
+            exact[range(len(unary)), labels] += weight
+        exact /= exact.sum(1, keepdims=True)
+        assert len(mentions.alike) == 3 and np.abs(field.marginals(mentions) - exact).max() < room
+
+
+def test_word_ids_for_every_letter_before_a_mark():
+    with open(os.path.join(FILES, "word_bpe_49k.json"), encoding="utf-8") as f:
+        words = packing.WordIds(f.read())
+    letters = [chr(i) for i in [*range(0x3100), *range(0xA000, 0xAC80), *range(0xF900, 0xFFF0)] if chr(i).isalpha()]
+    texts = [f"Ta{letter}{mark} x{letter}{letter}{mark}{mark} {letter}'s" for letter, mark in zip(letters, itertools.cycle(".,;:!?|"))]
+    texts += ["TARİHİ. M. İ. Kaya", "a\u0301. e.\u0301", "<|endoftext|>. x"]
+    want = words.tokenizer.encode_batch(texts, add_special_tokens=False)
+    got = words.texts(pa.array(texts))
+    assert [t for t, ids, e in zip(texts, got, want, strict=True) if ids.tolist() != e.ids] == []
 
 
 def test_license_notices(documents):
