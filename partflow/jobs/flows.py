@@ -8,8 +8,6 @@ a restarted flow resumes from the last written stage.
 from __future__ import annotations
 
 import json
-import math
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +17,9 @@ from pyspark.sql import types as T
 from partflow.functions.names import KEY, LABEL, base_feature, parse, station_columns
 from partflow.jobs.common import labels, tables
 from partflow.jobs.models import fold_histories, summarise_folds
+from partflow.jobs.runs import record_run
 from partflow.models import boosting as bt
+from partflow.models.growing import fit_settled
 from partflow.operators import categorical as cat
 from partflow.operators import encoding as enc
 from partflow.operators import metrics as mt
@@ -28,23 +28,17 @@ from partflow.operators.features import family_features, gap_features, part_feat
 from partflow.operators.neighbours import FILE_EDGE, id_gaps, previous_value_diff
 from partflow.operators.sampling import alternating_split, holdout_split, random_split, stratified_folds, upsample_positives
 from partflow.operators.selection import runs as importance_runs
-from partflow.session import work_dir
+from partflow.session import checkpoint_root, work_dir
 from partflow.sources import io
 from partflow.sources.parts import FAMILIES, PartTables, distinct_parts, table_path
 from partflow.jobs.storage import shard_evenly_plan
 from partflow.jobs.assemble import gap_feature_table, start_times
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def stage(spark: SparkSession, run_dir: str, name: str, build, partition_by: str | None = None) -> DataFrame:
     """Reads ``run_dir/name`` if it was written completely, otherwise builds and writes it."""
     path = f"{run_dir}/{name}"
-    if not _exists(spark, f"{path}/table/_SUCCESS"):
+    if not io.exists(spark, f"{path}/table/_SUCCESS"):
         df = build()
         spark.createDataFrame([(df.schema.json(),)], "s string").coalesce(1).write.mode("overwrite").text(f"{path}/schema")
         w = df.write.mode("overwrite")
@@ -54,10 +48,6 @@ def stage(spark: SparkSession, run_dir: str, name: str, build, partition_by: str
     return spark.read.schema(schema).parquet(f"{path}/table")
 
 
-def write_json(spark: SparkSession, record: dict, path: str) -> None:
-    spark.createDataFrame([(json.dumps(record, default=str),)], "value string").coalesce(1).write.mode("overwrite").text(path)
-
-
 def _features_of(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in (KEY, LABEL, "is_train", "split", "fold", "label")]
 
@@ -68,55 +58,43 @@ def encoded_part_features(t: PartTables) -> DataFrame:
     return cat.label_encode_all(df, t.columns("categorical", "test"))
 
 
-def _best_round(fm: bt.FittedModel, vec: DataFrame, patience: int, split_col: str = "split", val: str = "val"):
-    best = bt.best_mcc_by_round(fm.margins(vec), by=[split_col])
-    hist = [(r["round"], r["mcc"]) for r in best.where(F.col(split_col) == val).orderBy("round").collect()]
-    return bt.stop_round(hist, patience)
+def run_folder(spark: SparkSession, tables_dir: str, flow: str, **settings) -> str:
+    """The folder of a flow over these input files with these settings: the same for a restart, new for new input."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+        [table_path(tables_dir, f"{kind}_{family}") for kind in ("train", "test") for family in FAMILIES])
+    state = files.select(F.concat_ws("|", "path", "length", F.col("modificationTime").cast("double")).alias("f")).agg(
+        F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list("f")), F.lit(json.dumps(settings, sort_keys=True))), 256)).first()[0]
+    return f"{checkpoint_root(spark)}/partflow/{flow}/{state[:32]}"
 
 
-def _settled_fit(spark: SparkSession, train: DataFrame, vec: DataFrame, features: list[str], p: bt.BoostParams, path: str,
-                 patience: int, most: int) -> tuple[bt.FittedModel, int, bt.BoostParams]:
-    """A model trained until ``patience`` rounds after its best validation MCC, its best round and its settings.
+def train_and_predict(spark: SparkSession, tables_dir: str, run_dir: str | None = None, patience: int = 10,
+                      val_fraction: float = 0.3, seed: int = 7, most_rounds: int = 1000, p: bt.BoostParams = bt.BoostParams()) -> DataFrame:
+    """Raw tables to test decisions: features, split, early-stopped boosted trees, MCC threshold.
 
-    ``p.rounds`` is only the first try: the model is fitted again with twice as many rounds
-    until that point is reached, up to ``most``.  Each try is saved beside ``path``.
+    Every whole stage leaves a marker in the run folder.  A restart with the same input
+    files and settings goes on after the last of them.
     """
-    prior, val = bt.class_prior(train), vec.where(F.col("split") == "val")
-    rounds = min(p.rounds, most)
-    while True:
-        p, saved = p.with_(rounds=rounds), f"{path}-{rounds}"
-        model = bt.load(saved) if _exists(spark, f"{saved}/metadata/_SUCCESS") else bt.fit(train, p)
-        fm = bt.attach(spark, model, features, saved, prior)
-        best, last = _best_round(fm, val, patience)
-        if last - best >= patience or rounds >= most:
-            return fm, best, p
-        rounds = min(2 * rounds, most)
-
-
-def train_and_predict(spark: SparkSession, tables_dir: str, run_dir: str | None = None, rounds: int = 100,
-                      patience: int = 10, val_fraction: float = 0.3, seed: int = 7, most_rounds: int = 1000) -> DataFrame:
-    """Raw tables to test decisions: features, split, early-stopped boosted trees, MCC threshold."""
     t = tables(spark, tables_dir)
-    run_dir = run_dir or work_dir(spark, "train_and_predict")
+    run_dir = run_dir or run_folder(spark, tables_dir, "train_and_predict", patience=patience, val_fraction=val_fraction,
+                                    seed=seed, most_rounds=most_rounds, **p.as_record())
     feats_df = stage(spark, run_dir, "features", lambda: encoded_part_features(t), partition_by="is_train")
     features = _features_of(feats_df)
     split = stage(spark, run_dir, "split", lambda: random_split(
         feats_df.where("is_train").select(KEY), val_fraction, seed))
     train_rows = feats_df.where("is_train").join(split, KEY)
     vec = bt.sized(bt.assemble(train_rows, features, keep=["split"]))
-    fm, best_round, p = _settled_fit(spark, vec.where(F.col("split") == "train"), vec, features, bt.BoostParams(rounds=rounds),
-                                     f"{run_dir}/model", patience, most_rounds)
+    fm, best_round, history = fit_settled(vec, features, p, f"{run_dir}/model", patience, most_rounds)
     limit = best_round + 1
     scored = fm.score_limit(vec, limit)
     curve = mt.mcc_curve(scored.select("split", "label", F.col("probability").alias("score")), by=["split"])
     th = {r["split"]: r for r in mt.best_threshold(curve, by=["split"]).collect()}
     threshold = (th["train"]["threshold"] + th["val"]["threshold"]) / 2
-    imp = stage(spark, run_dir, "importance", lambda: bt.split_counts(fm.nodes.where(F.col("tree") < limit)))
-    write_json(spark, {"started": datetime.now(), "rounds": p.rounds, "best_round": best_round,
-                       "train_threshold": th["train"]["threshold"], "val_threshold": th["val"]["threshold"],
-                       "threshold": threshold, "val_mcc": th["val"]["mcc"], "train_mcc": th["train"]["mcc"],
-                       "class_prior": fm.prior, "params": p.as_record(), "n_features": len(features),
-                       "importance_rows": imp.count(), "model_file": fm.path}, f"{run_dir}/record")
+    importance = stage(spark, run_dir, "importance", lambda: bt.split_counts(fm.nodes.where(F.col("tree") < limit)))
+    if not io.read_note(spark, f"{run_dir}/recorded"):
+        record_run(spark, f"{run_dir}/runs", "train_and_predict", importance, p, best_round=best_round, best_mcc=th["val"]["mcc"],
+                   best_threshold=threshold, val_fraction=val_fraction, early_stop_rounds=patience, model_file=fm.path,
+                   train_threshold=th["train"]["threshold"], val_threshold=th["val"]["threshold"], train_mcc=th["train"]["mcc"])
+        io.write_note(spark, {"rounds": len(history)}, f"{run_dir}/recorded")
     test = bt.assemble(feats_df.where(~F.col("is_train")), features, label=None)
     out = fm.score_limit(test, limit)
     return out.select(KEY, "probability", (F.col("probability") > F.lit(threshold)).cast("int").alias("prediction"))
@@ -180,8 +158,7 @@ def cv_auc_gap_model(spark: SparkSession, tables_dir: str, k: int = 4, rounds: i
         F.col("test_std").alias("test_auc_std"))
 
 
-def holdout_training_run(spark: SparkSession, tables_dir: str, k: int = 50, rounds: int = 60,
-                         patience: int = 10, most_rounds: int = 200) -> DataFrame:
+def holdout_training_run(spark: SparkSession, tables_dir: str, k: int = 50, patience: int = 10, most_rounds: int = 200) -> DataFrame:
     """Top-50 features, 64/16/20 split, positives tripled in training, holdout MCC at three thresholds."""
     t = tables(spark, tables_dir)
     ranked = sel.rank_features(sel.mean_importance(importance_runs(spark.read.parquet(table_path(tables_dir, "importance_runs")))))
@@ -193,10 +170,10 @@ def holdout_training_run(spark: SparkSession, tables_dir: str, k: int = 50, roun
     out_dir = work_dir(spark, "holdout_training_run")
     rows.select(KEY, "split").write.partitionBy("split").parquet(f"{out_dir}/splits")
     train = upsample_positives(rows.where(F.col("split") == "train")).drop("copy")
-    vec_train = bt.sized(bt.assemble(train, chosen))
+    p = bt.BoostParams(eta=0.023)
+    vec = bt.sized(bt.assemble(train.unionByName(rows.where(F.col("split") == "val")), chosen, keep=["split"]))
     vec_all = bt.assemble(rows, chosen, keep=["split"]).cache()
-    fm, best_round, p = _settled_fit(spark, vec_train, vec_all, chosen, bt.BoostParams(eta=0.023, rounds=rounds),
-                                     f"{out_dir}/model", patience, most_rounds)
+    fm, best_round, _ = fit_settled(vec, chosen, p, f"{out_dir}/model", patience, most_rounds)
     limit = best_round + 1
     scored = fm.score_limit(vec_all, limit).select("split", "label", F.col("probability").alias("score")).cache()
     best = {r["split"]: r["threshold"] for r in mt.best_threshold(mt.mcc_curve(scored, by=["split"]), by=["split"]).collect()}
@@ -208,47 +185,11 @@ def holdout_training_run(spark: SparkSession, tables_dir: str, k: int = 50, roun
         frames.append(c.select(F.lit(src).alias("threshold_source"), F.lit(best[src]).alias("threshold"), "mcc",
                                ((F.col("tp") + F.col("fp")) / n).alias("positive_rate")))
     result = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    bt.split_counts(fm.nodes.where(F.col("tree") < limit)).write.parquet(f"{out_dir}/importance")
-    write_json(spark, {"features": chosen, "best_round": best_round, "thresholds": best, "params": p.as_record()}, f"{out_dir}/record")
+    record_run(spark, f"{out_dir}/runs", "holdout_training_run", bt.split_counts(fm.nodes.where(F.col("tree") < limit)), p,
+               best_round=best_round, best_threshold=best["val"], features=",".join(chosen), early_stop_rounds=patience)
     return result
 
 
-SWEEP = [("base", {})] + [(f"max_depth={v}", {"max_depth": v}) for v in (4, 8, 10, 12)] + \
-    [(f"min_child_weight={v}", {"min_child_weight": v}) for v in (1, 5, 10)] + \
-    [(f"subsample={v}", {"subsample": float(v)}) for v in (0.5, 1)] + \
-    [(f"colsample={v}", {"colsample": float(v)}) for v in (0.4, 0.6, 1)]
-
-
-def parameter_sweep(spark: SparkSession, tables_dir: str, rounds: int = 40, patience: int = 10,
-                    parallelism: int | None = None) -> DataFrame:
-    """Thirteen runs: the base setting, then one change at a time; early stopping on validation MCC."""
-    t = tables(spark, tables_dir)
-    df = _numeric_and_dates(t)
-    features = _features_of(df)
-    vec = bt.sized(bt.assemble(random_split(df), features, keep=["split"]))
-    train = vec.where(F.col("split") == "train").cache()
-    base = bt.BoostParams(rounds=rounds)
-    params = [base.with_(**change) for _, change in SWEEP]
-    models = bt.fit_many(train, params, parallelism or spark.sparkContext.defaultParallelism)
-    out_dir = work_dir(spark, "parameter_sweep")
-    val = vec.where(F.col("split") == "val").cache()
-    rows = []
-    for (name, _), p, model in zip(SWEEP, params, models):
-        fm = bt.attach(spark, model, features, f"{out_dir}/{name}/model", 0.0)
-        best = bt.best_mcc_by_round(fm.margins(val)).orderBy("round").collect()
-        br, _ = bt.stop_round([(r["round"], r["mcc"]) for r in best], patience)
-        rec = best[br]
-        # Thresholds were found on margins; report them as probabilities.
-        th = 1.0 / (1.0 + math.exp(-2.0 * rec["threshold"]))
-        rows.append((name, p.max_depth, p.min_child_weight, p.subsample, p.colsample, br, rec["mcc"], th))
-        bt.split_counts(fm.nodes).write.parquet(f"{out_dir}/{name}/importance")
-        io.append_run_record(spark.createDataFrame([(name, json.dumps(p.as_record()), br, rec["mcc"], th)],
-                                                   "run_name string, params string, best_round int, best_mcc double, best_threshold double"),
-                             f"{out_dir}/records")
-    return spark.createDataFrame(rows, "run_name string, max_depth int, min_child_weight int, subsample double, "
-                                       "colsample double, best_round int, best_mcc double, best_threshold double")
-
-
 def shard_window_importance(spark: SparkSession, tables_dir: str, width: int = 6, step: int = 3, n: int = 24,
                             rounds: int = bt.BoostParams.rounds, parallelism: int | None = None) -> DataFrame:
     """Split-count importance of models trained on overlapping windows of consecutive shards."""

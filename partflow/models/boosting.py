@@ -176,7 +176,11 @@ def fit_and_save(train: DataFrame, features: list[str], p: BoostParams, path: st
 
 
 def attach(spark: SparkSession, model: GBTClassificationModel, features: list[str], path: str, prior: float) -> FittedModel:
-    save(model, path)
+    return reload(spark, features, save(model, path), prior)
+
+
+def reload(spark: SparkSession, features: list[str], path: str, prior: float) -> FittedModel:
+    """A saved model with its node table."""
     reloaded = load(path)
     nodes = node_table(spark, path, features, list(reloaded.treeWeights))
     return FittedModel(reloaded, path, features, prior, nodes, leaf_value_arrays(nodes))

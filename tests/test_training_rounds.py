@@ -1,24 +1,122 @@
-"""Training goes on while validation MCC rises."""
+"""Boosting that grows until its metric settles, and the records that runs leave."""
 
 import inspect
-from types import SimpleNamespace
+import math
+import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from partflow.jobs import flows
+from partflow.jobs import flows, importance, runs, storage
 from partflow.models import boosting as bt
+from partflow.models import growing as gr
 
 
-@pytest.mark.parametrize(("peak", "want"), [(20, (20, 60)), (130, (130, 200)), (500, (199, 200))])
-def test_rounds_follow_the_best_round(spark, monkeypatch, peak, want):
-    vec = spark.createDataFrame([("val", 1.0)], "split string, label double")
-    monkeypatch.setattr(bt, "fit", lambda train, p: p.rounds)
-    monkeypatch.setattr(bt, "attach", lambda spark, model, features, path, prior: SimpleNamespace(rounds=model))
-    monkeypatch.setattr(flows, "_exists", lambda spark, path: False)
-    monkeypatch.setattr(flows, "_best_round", lambda fm, vec, patience: bt.stop_round(
-        [(r, -abs(r - peak)) for r in range(fm.rounds)], patience))
-    _, best, p = flows._settled_fit(spark, vec, vec, [], bt.BoostParams(rounds=60), "model", 10, 200)
-    assert (best, p.rounds) == want
+class Rounds:
+    """Stands in for a model; only counts the rounds."""
+
+    def grow(self, rounds):
+        return rounds
+
+
+@pytest.mark.parametrize(("peak", "most", "want"), [(20, None, (20, 31)), (130, 1000, (130, 141)), (500, 200, (199, 200)), (3, 7, (3, 7))])
+def test_rounds_go_on_until_ten_after_the_best(spark, peak, most, want):
+    done = []
+
+    def measure(margins):
+        start = sum(done)
+        done.append(margins[0])
+        return spark.range(margins[0]).select(F.col("id").cast("int").alias("round"), (-F.abs(F.col("id") + start - peak)).alias("value"))
+
+    best, history = gr.grow_until_settled([Rounds()], measure, 10, most)
+    assert (best, len(history)) == want and [r["round"] for r in history] == list(range(len(history)))
+
+
+def table(spark, rows=900):
+    draw = random.Random(8)
+    values = [(i, draw.random(), draw.random()) for i in range(rows)]
+    parts = [(i, int(a + 0.3 * draw.random() > 0.95), a, b, "val" if i % 3 == 0 else "train") for i, a, b in values]
+    return spark.createDataFrame(parts, "Id long, Response int, a double, b double, split string")
+
+
+def test_grown_model_scores_like_its_margins(spark, tmp_out):
+    vec = bt.sized(bt.assemble(table(spark), ["a", "b"], keep=["split"]))
+    p = bt.BoostParams(eta=0.1, max_depth=3)
+    fitted, best, history = gr.fit_settled(vec, ["a", "b"], p, f"{tmp_out}/model", patience=3, most=12)
+    own = fitted.score(vec).select("Id", "label", "probability")
+    limited = fitted.score_limit(vec, len(history)).select("Id", F.col("probability").alias("again"))
+    rows = own.join(limited, "Id").collect()
+    assert all(math.isclose(r["probability"], r["again"]) for r in rows)
+    mean = {y: sum(r["probability"] for r in rows if r["label"] == y) / sum(r["label"] == y for r in rows) for y in (0, 1)}
+    assert mean[1] > 2 * mean[0] and history[best]["value"] > 0.7
+    shares = {r["feature"]: r["fscore"] for r in bt.split_counts(fitted.nodes).collect()}
+    assert math.isclose(sum(shares.values()), 1) and shares["a"] > shares.get("b", 0)
+    # what was saved is used again
+    again = gr.fit_settled(vec.where("false"), ["a", "b"], p, f"{tmp_out}/model", patience=3, most=12)
+    assert (again[1], again[2]) == (best, history)
+    assert again[0].score(vec).select("Id", "probability").exceptAll(own.select("Id", "probability")).isEmpty()
+
+
+def test_one_class_still_trains(spark, tmp_out):
+    vec = bt.sized(bt.assemble(table(spark, 60).withColumn("Response", F.lit(0)), ["a", "b"], keep=["split"]))
+    fitted, best, _ = gr.fit_settled(vec, ["a", "b"], bt.BoostParams(), f"{tmp_out}/model", patience=2, most=3)
+    assert best == 0 and fitted.score(vec).agg(F.max("probability")).first()[0] < 1e-3
+
+
+def test_runs_are_read_by_the_selection_jobs(spark, tmp_out):
+    for tag, scores in (("one", [("a", 0.75), ("b", 0.25)]), ("two", [("a", 1.0)])):
+        runs.record_run(spark, tmp_out, tag, spark.createDataFrame(scores, "feature string, fscore double"), bt.BoostParams(),
+                        best_round=4, best_mcc=0.5, features="a,b")
+    means = {r["feature"]: (r["fscore"], r["n_runs"]) for r in importance.mean_importance(spark, tmp_out).collect()}
+    assert means == {"a": (0.875, 2), "b": (0.25, 1)}
+    found = storage.run_results_table(spark, tmp_out).orderBy("run_tag").collect()
+    assert [(r["run_tag"], r["eta"], r["best_round"], r["best_mcc"], r["features_count"]) for r in found] == [
+        ("one", 0.02, 4, 0.5, 2), ("two", 0.02, 4, 0.5, 2)]
+    assert all(r["started"] for r in found)
+
+
+def test_run_results_keep_odd_times_and_repeated_keys(spark, tmp_out):
+    bodies = ['{"run_tag": "a", "started": "2016-10-29 21:26:02.5"}', '{"run_tag": "b", "started": "later"}',
+              '{"run_tag": "c", "run_tag": "c"}', '{"run_tag": "cut']
+    spark.createDataFrame([(str(i), body) for i, body in enumerate(bodies)], "source_file string, body string").write.parquet(
+        f"{tmp_out}/run_records.parquet")
+    found = {r["run_tag"]: str(r["started"]) for r in storage.run_results_table(spark, tmp_out).collect()}
+    assert found == {"a": "2016-10-29 21:26:02.500000", "b": "None", "c": "None"}
+
+
+def test_flow_goes_on_after_its_last_whole_stage(spark, data_root, tmp_out, monkeypatch):
+    small = os.path.join(data_root, "sf0.001")
+    settings = {"run_dir": tmp_out, "patience": 1, "most_rounds": 2, "p": bt.BoostParams(max_depth=2)}
+
+    class Stopped(Exception):
+        pass
+
+    def stop(*args, **kwargs):
+        raise Stopped
+
+    with monkeypatch.context() as m:
+        m.setattr(flows, "fit_settled", stop)
+        with pytest.raises(Stopped):
+            flows.train_and_predict(spark, small, **settings)
+    monkeypatch.setattr(flows, "encoded_part_features", stop)
+    with monkeypatch.context() as m:
+        m.setattr(flows, "record_run", stop)
+        with pytest.raises(Stopped):
+            flows.train_and_predict(spark, small, **settings)
+    monkeypatch.setattr(gr, "GrowingModel", stop)
+    result = flows.train_and_predict(spark, small, **settings)
+    test_ids = spark.read.parquet(*(f"{small}/test_{family}.parquet" for family in ("numeric",))).select("Id").distinct()
+    train_ids = spark.read.parquet(f"{small}/train_numeric.parquet").select("Id")
+    assert test_ids.join(result, "Id", "left_anti").isEmpty() and result.join(train_ids, "Id").isEmpty()
+    assert result.count() == result.select("Id").distinct().count()
+    assert storage.run_results_table(spark, f"{tmp_out}/runs").count() == 1
+
+
+def test_run_folder_follows_inputs_and_settings(spark, data_root):
+    folders = [flows.run_folder(spark, os.path.join(data_root, size), "flow", seed=seed)
+               for size, seed in (("sf0.001", 1), ("sf0.001", 1), ("sf0.001", 2), ("sf0.01", 1))]
+    assert folders[0] == folders[1] and len(set(folders)) == 3
 
 
 def test_shard_windows_use_the_base_model():
