@@ -24,6 +24,8 @@ from partflow.llm.texts import map_batches, read_table
 
 #: Distinct words whose ids a worker keeps.
 CACHED_WORDS = 1_000_000
+#: Only letters that the tokenizer keeps as they are: others may end in a mark of their own, which joins the next.
+MARK_AFTER_LETTER = "([a-zß-öø-ÿ])([.,;:!?|])"
 #: Share of a class's slot that may stay empty before a document is cut.
 SLACK = 0.02
 
@@ -48,10 +50,12 @@ class WordIds(dict):
         if len(self) > CACHED_WORDS:
             self.clear()
             self[""] = b""
-        rows = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        # neither capitals nor a space between a letter and a mark change the ids, but they spare many distinct words
+        plain = pc.ascii_lower(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "))
+        rows = pc.split_pattern(pc.replace_substring_regex(plain, MARK_AFTER_LETTER, r"\1 \2"), " ")
         coded = rows.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
-        self.add_words([word for word in words if word not in self])
+        self.learn([word for word in words if word not in self])
         known = [self[word] for word in words]
         ids, size = np.frombuffer(b"".join(known), "<u4"), np.fromiter(map(len, known), np.int64, len(known)) // 4
         place = coded.indices.to_numpy()
@@ -62,17 +66,7 @@ class WordIds(dict):
         bounds = np.append(0, ends)[rows.offsets.to_numpy() - rows.offsets[0].as_py()]
         return np.split(tokens, bounds[1:-1]) if len(texts) else []
 
-    def add_words(self, words: list[str]) -> None:
-        endings = {}
-        for word in words:
-            # capitals and closing marks don't change the letters' ids
-            letters = word.rstrip(".,;:!?|")
-            endings[word] = (letters[0].lower() + letters[1:], word[len(letters) :]) if letters.isalpha() else (word, "")
-        self.learn({part for parts in endings.values() for part in parts if part not in self})
-        for word, (letters, marks) in endings.items():
-            self[word] = self[letters] + self[marks]
-
-    def learn(self, words: set[str]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Tokenise new words, those of letters only many at a time."""
         plain = sorted(word for word in words if word.isalpha())
         groups = [plain[i : i + 200] for i in range(0, len(plain), 200)]
