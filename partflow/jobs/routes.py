@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partflow.functions.names import KEY, LABEL
-from partflow.jobs.common import labels, tables
+from partflow.jobs.common import labels, part_spans, tables
+from partflow.plans.ordering import ordered_scan
+from partflow.session import cut_lineage
 from partflow.sources.parts import distinct_parts
 
 _STATION = re.compile(r"(L\d+_S(\d+))_")
@@ -58,3 +60,37 @@ SELECT from_station, to_station, count(*) AS n_parts, avg(time) AS mean_time, ma
   count(Response) AS n_labelled, CAST(coalesce(sum(Response), 0) AS BIGINT) AS failures,
   CASE WHEN count(Response) > 0 THEN sum(Response) / count(Response) END AS failure_rate
 FROM m LEFT JOIN l USING (Id) WHERE to_station IS NOT NULL GROUP BY ALL"""
+
+
+def parts_near_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each test part, the closest known failures before and after it in start-time order, and how many places away.
+
+    The running number of failures up to a part names both: the last failure before it has
+    that number, the next one the number after.  So one ordered scan and two joins on that
+    number are enough, however many parts lie in between.
+    """
+    t = tables(spark, tables_dir)
+    start = F.nanvl("start_date", F.lit(None).cast("double")).alias("start")
+    parts = part_spans(t).select(KEY, "is_train", start).join(labels(t), KEY, "left").select(
+        KEY, "is_train", "start", F.coalesce(F.col("is_train") & (F.col(LABEL) == 1), F.lit(False)).cast("long").alias("failed")
+    )
+    placed = cut_lineage(ordered_scan(parts, ["start", KEY], sums=["failed"]))
+    failures = placed.where("failed = 1")
+    before = failures.select(F.col("_cum_failed").alias("number"), F.col(KEY).alias("previous_failure"), F.col("_position").alias("at"))
+    after = failures.select((F.col("_cum_failed") - 1).alias("number"), F.col(KEY).alias("next_failure"), F.col("_position").alias("then"))
+    tested = placed.where("not is_train").withColumnRenamed("_cum_failed", "number")
+    return tested.join(before, "number", "left").join(after, "number", "left").select(
+        KEY, "previous_failure", (F.col("_position") - F.col("at")).alias("previous_distance"),
+        "next_failure", (F.col("then") - F.col("_position")).alias("next_distance"),
+    )
+
+
+PARTS_NEAR_FAILURES_SQL = """WITH d AS (SELECT *, true AS is_train FROM train_date UNION ALL SELECT *, false FROM test_date),
+v AS (UNPIVOT d ON COLUMNS(* EXCLUDE (Id, is_train)) INTO NAME c VALUE x),
+s AS (SELECT Id, min(x) AS start FROM v WHERE NOT isnan(x) GROUP BY Id),
+f AS (SELECT DISTINCT Id, true AS failed FROM train_numeric WHERE Response = 1),
+o AS (SELECT Id, is_train, is_train AND coalesce(failed, false) AS failed, row_number() OVER (ORDER BY start NULLS LAST, Id) AS n
+      FROM (SELECT DISTINCT Id, is_train FROM d) LEFT JOIN s USING (Id) LEFT JOIN f USING (Id)),
+w AS (SELECT *, last_value(CASE WHEN failed THEN {'id': Id, 'n': n} END IGNORE NULLS) OVER (ORDER BY n ROWS UNBOUNDED PRECEDING) AS p,
+  first_value(CASE WHEN failed THEN {'id': Id, 'n': n} END IGNORE NULLS) OVER (ORDER BY n ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS q FROM o)
+SELECT Id, p.id AS previous_failure, n - p.n AS previous_distance, q.id AS next_failure, q.n - n AS next_distance FROM w WHERE NOT is_train"""

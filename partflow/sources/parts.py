@@ -22,8 +22,15 @@ FAMILIES = ("date", "numeric", "categorical")
 SPLITS = ("train", "test")
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+#: Cells in double quotes may hold commas, line breaks and doubled quotes; blanks count; an odd number or row is an error.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "multiLine": True, "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def table_name(family: str, split: str) -> str:
@@ -52,7 +59,7 @@ def declared_schema(names: list[str], family: str) -> T.StructType:
 def header(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str]:
     """Column names only; for CSV the first line, for Parquet the footer."""
     if fmt == "csv":
-        return spark.read.option("header", True).csv(path).columns
+        return spark.read.options(**CSV_OPTIONS).csv(path).columns
     return spark.read.parquet(path).columns
 
 
@@ -60,8 +67,10 @@ def read_table(spark: SparkSession, path: str, family: str, fmt: str = "parquet"
     schema = declared_schema(header(spark, path, fmt), family)
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        # Empty cells are missing values.
-        return reader.option("header", True).csv(path)
+        # Empty cells are missing values, and so are NaN and empty strings.
+        empty = {T.DoubleType(): "double('NaN')", T.StringType(): "''"}
+        cells = [f"nullif({ident(f.name)}, {empty[f.dataType]}) AS {ident(f.name)}" if f.dataType in empty else ident(f.name) for f in schema]
+        return reader.options(**CSV_OPTIONS).csv(path).selectExpr(*cells)
     return reader.parquet(path)
 
 
@@ -77,7 +86,7 @@ class PartTables:
     def raw(self, family: str, split: str) -> DataFrame:
         key = (family, split)
         if key not in self._cache:
-            path = table_path(self.tables_dir, table_name(family, split))
+            path = table_path(self.tables_dir, table_name(family, split), self.fmt)
             self._cache[key] = read_table(self.spark, path, family, self.fmt)
         return self._cache[key]
 
