@@ -225,7 +225,7 @@ def staged_feature_tables(spark: SparkSession, tables_dir: str, run_dir: str | N
     dates = compact_station_dates(spark, tables_dir)
     ranks = family_features(t, "date", raw=False).select(KEY, *[c for c in family_features(t, "date", raw=False).columns
                                                                 if c.endswith("_rank")])
-    gaps = gap_features(t, ["start_date", "end_date"])
+    gaps = gap_features(t.stacked("date"), t.columns("date"), ["start_date", "end_date"])
     spans = dates.select(KEY, F.coalesce(F.array_min(F.array(*[F.col(c) for c in dates.columns if c.endswith("_start_date")])),
                                          F.lit(-9.0)).alias("_s"))
     sdd = previous_value_diff(spans, "_s", [KEY], first=-12345.0).select(KEY, F.col("_s_diff").cast("long").alias("start_date_diff"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partflow.functions.draws import uniform
-from partflow.plans.ordering import ordered_scan
+from partflow.plans.ordering import with_positions
 
 
 def random_split(df: DataFrame, fraction: float = 0.3, seed: int = 7, key: str = "Id") -> DataFrame:
@@ -25,7 +25,7 @@ def exact_split(df: DataFrame, fraction: float = 0.3, seed: int = 7, key: str =
     """Exactly ``ceil(n * fraction)`` parts in 'val': the first ones in ``(u, Id)`` order."""
     n = df.count()
     k = -(-int(round(n * fraction * 1e9)) // int(1e9))
-    ranked = ordered_scan(df.withColumn("_u", uniform(seed, key)), ["_u", key])
+    ranked = with_positions(df.withColumn("_u", uniform(seed, key)), ["_u", key], key=key)
     split = F.when(F.col("_position") < k, F.lit("val")).otherwise(F.lit("train"))
     return ranked.select(*df.columns, split.alias("split"))
 
@@ -39,7 +39,7 @@ def holdout_split(df: DataFrame, holdout: float = 0.2, val: float = 0.2, seed: i
 
 def alternating_split(df: DataFrame, key: str = "Id") -> DataFrame:
     """'visible' at even 0-based positions in key order, 'blind' at odd ones."""
-    ranked = ordered_scan(df, [key])
+    ranked = with_positions(df, [key], key=key)
     split = F.when(F.col("_position") % 2 == 0, F.lit("visible")).otherwise(F.lit("blind"))
     return ranked.select(*df.columns, F.col("_position").alias("position"), split.alias("split"))
 
@@ -57,5 +57,5 @@ def downsample_negatives(df: DataFrame, keep: float = 0.1, seed: int = 7, key: s
 
 def stratified_folds(df: DataFrame, k: int = 4, seed: int = 7, key: str = "Id", label: str = "Response") -> DataFrame:
     """Fold = position within the class in ``(u, Id)`` order, modulo ``k``."""
-    ranked = ordered_scan(df.withColumn("_u", uniform(seed, key)), ["_u", key], partition_by=[label])
+    ranked = with_positions(df.withColumn("_u", uniform(seed, key)), ["_u", key], key=key, partition_by=[label])
     return ranked.select(*df.columns, (F.col("_position") % k).cast("int").alias("fold"))

@@ -6,8 +6,8 @@ plan gives the same answers (neighbours, positions, running sums) at any scale:
 1. Range-partition the narrow rows on the full sort key.  Spark's range
    partitioner samples the key, so a hot value (one tick shared by a third of
    the parts) is split across buckets by the tie-breaking key.
-2. Sort inside each bucket and scan it once in Arrow batches: neighbour values,
-   positions and running sums inside the bucket.
+2. Window functions inside each bucket: neighbour values, positions and running
+   sums.  No window holds more than a bucket, even if all rows are one group.
 3. Aggregate one summary row per (bucket, group) - count, first and last
    values, sums - window over that small table and broadcast it back to fix
    the bucket edges.  Its size is bounded by buckets + groups.
@@ -21,77 +21,14 @@ lost executor forces recomputation.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from partflow.session import cut_lineage, shuffle_partitions
 
 _B = "_bucket"
 
 
-def _scan_fn(group_cols, neighbour_cols, sum_cols, out_names):
-    """Per-partition scan over sorted Arrow batches, carrying the last row across batches."""
-
-    def same_group(a: pd.DataFrame, i: int, b: pd.DataFrame, j: int) -> bool:
-        return all(a[c].iloc[i] == b[c].iloc[j] for c in group_cols)
-
-    def scan(batches):
-        pending = None  # last row of the previous batch, its next values still unknown
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            new_group = np.zeros(n, dtype=bool)
-            for c in group_cols:
-                v = pdf[c].to_numpy()
-                new_group[1:] |= v[1:] != v[:-1]
-            cont = pending is not None and same_group(pending, 0, pdf, 0)
-            new_group[0] = not cont
-            gid = np.cumsum(new_group)
-            idx = np.arange(n)
-            start_of = np.maximum.accumulate(np.where(new_group, idx, 0))
-            pos = idx - start_of
-            if cont:
-                first = gid == gid[0]
-                pos[first] += int(pending["_lpos"].iloc[0]) + 1
-            pdf["_lpos"] = pos.astype(np.int64)
-            last_of_group = np.append(new_group[1:], True)
-            for c in neighbour_cols:
-                s = pdf[c]
-                if pd.api.types.is_integer_dtype(s.dtype):
-                    s = s.astype("Int64")
-                prev = s.shift(1)
-                prev[new_group] = None
-                if cont:
-                    prev.iloc[0] = pending[c].iloc[0]
-                nxt = s.shift(-1)
-                nxt[last_of_group] = None
-                pdf["_lprev_" + c] = prev
-                pdf["_lnext_" + c] = nxt
-            for c in sum_cols:
-                cs = pdf[c].fillna(0).groupby(gid).cumsum()
-                if cont:
-                    cs[gid == gid[0]] += pending["_lcum_" + c].iloc[0]
-                pdf["_lcum_" + c] = cs
-            if pending is not None:
-                for c in neighbour_cols:
-                    pending["_lnext_" + c] = pdf[c].iloc[0] if cont else None
-                yield pending[out_names]
-            pending = pdf.iloc[[n - 1]].copy()
-            if n > 1:
-                yield pdf.iloc[: n - 1][out_names]
-        if pending is not None:
-            for c in neighbour_cols:
-                pending["_lnext_" + c] = None
-            yield pending[out_names]
-
-    return scan
-
-
 def ordered_scan(
     df: DataFrame,
     order: list[str],
@@ -115,25 +52,17 @@ def ordered_scan(
     sort_exprs = [F.col(c).asc() for c in group_cols] + [F.col(c).asc_nulls_last() for c in order]
     ranged = cut_lineage(
         df.repartitionByRange(n, *sort_exprs)
-        .sortWithinPartitions(*sort_exprs)
         .withColumn(_B, F.spark_partition_id())
     )
 
-    fields = list(ranged.schema.fields)
-    by_name = {f.name: f for f in fields}
-    out_fields = fields + [T.StructField("_lpos", T.LongType(), False)]
+    inside = Window.partitionBy(_B, *group_cols).orderBy(*(F.col(c).asc_nulls_last() for c in order))
+    local = {"_lpos": F.row_number().over(inside) - 1}
     for c in neighbours:
-        out_fields += [
-            T.StructField("_lprev_" + c, by_name[c].dataType, True),
-            T.StructField("_lnext_" + c, by_name[c].dataType, True),
-        ]
+        local |= {f"_lprev_{c}": F.lag(c).over(inside), f"_lnext_{c}": F.lead(c).over(inside)}
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for c in sums:
-        out_fields.append(T.StructField("_lcum_" + c, by_name[c].dataType, True))
-    out_schema = T.StructType(out_fields)
-    scanned = ranged.mapInPandas(
-        _scan_fn(group_cols, list(neighbours), list(sums), [f.name for f in out_fields]),
-        out_schema,
-    )
+        local[f"_lcum_{c}"] = F.coalesce(F.sum(c).over(so_far), F.lit(0))
+    scanned = ranged.withColumns(local)
 
     key = F.struct(*[e for c in order for e in (F.col(c).isNull(), F.col(c))])
     aggs = [F.count(F.lit(1)).alias("_bcount")]
@@ -170,3 +99,16 @@ def ordered_scan(
     for c in sums:
         out.append((F.col("_eoff_" + c) + F.col("_lcum_" + c)).alias("_cum_" + c))
     return joined.select(*out)
+
+
+def with_positions(df: DataFrame, order: list[str], *, key: str = "Id", partition_by: list[str] | tuple = ()) -> DataFrame:
+    """Adds ``_position``, the 0-based place in ``order``, to rows with a unique ``key``.
+
+    Only the key and the columns that decide the order are sorted; wide rows get their
+    position by a join on the key.
+    """
+    narrow = list(dict.fromkeys([key, *partition_by, *order]))
+    placed = ordered_scan(df.select(*narrow), order, partition_by=partition_by)
+    if set(df.columns) == set(narrow):
+        return placed
+    return df.join(placed.select(key, "_position"), key)

@@ -28,7 +28,7 @@ def _pairs():
 PAIRS = _pairs()
 ODD = ["part_time_span", "id_gaps", "row_null_count", "ingest_parts", "station_visit_counts", "label_encode",
        "target_encode", "scan_importance_runs", "mean_importance", "run_results_table", "top_features",
-       "drop_duplicate_columns", "class_balance", "time_order_id_gaps", "station_flow", "parts_near_failures", "train_test_drift"]
+       "drop_duplicate_columns", "class_balance", "time_order_id_gaps", "station_flow", "station_queues", "parts_near_failures", "train_test_drift"]
 
 
 @pytest.mark.parametrize("module,name", PAIRS)
