@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partflow.functions.names import KEY, LABEL, base_feature, parse, station_columns
-from partflow.jobs.common import labels, tables
+from partflow.jobs.common import numeric_ids, tables
 from partflow.jobs.models import fold_histories, summarise_folds
 from partflow.jobs.runs import record_run
 from partflow.models import boosting as bt
@@ -26,7 +26,7 @@ from partflow.operators import metrics as mt
 from partflow.operators import selection as sel
 from partflow.operators.features import family_features, gap_features, part_features
 from partflow.operators.neighbours import FILE_EDGE, id_gaps, previous_value_diff
-from partflow.operators.sampling import alternating_split, holdout_split, random_split, stratified_folds, upsample_positives
+from partflow.operators.sampling import alternating_split, downsample_negatives, holdout_split, random_split, stratified_folds, upsample_positives
 from partflow.operators.selection import runs as importance_runs
 from partflow.session import checkpoint_root, work_dir
 from partflow.sources import io
@@ -54,8 +54,17 @@ def _features_of(df: DataFrame) -> list[str]:
 
 def encoded_part_features(t: PartTables) -> DataFrame:
     """All parts with raw and derived features; categories as codes fitted over train and test."""
-    df = part_features(t)
-    return cat.label_encode_all(df, t.columns("categorical", "test"))
+    columns = t.columns("categorical", "test")
+    codes = cat.label_encode_all(distinct_parts(t.stacked("categorical")).drop("is_train"), columns)
+    # some parts have no category row
+    return part_features(t).drop(*columns).join(codes, KEY, "left").fillna(0, columns)
+
+
+def _most_important(spark: SparkSession, tables_dir: str, available: list[str], k: int) -> list[str]:
+    """The ``k`` features with the highest mean importance over the saved runs that are available."""
+    ranked = sel.rank_features(sel.mean_importance(importance_runs(spark.read.parquet(table_path(tables_dir, "importance_runs")))))
+    known = set(available)
+    return [r["feature"] for r in ranked.orderBy("position").select("feature").collect() if r["feature"] in known][:k]
 
 
 def run_folder(spark: SparkSession, tables_dir: str, flow: str, **settings) -> str:
@@ -161,11 +170,8 @@ def cv_auc_gap_model(spark: SparkSession, tables_dir: str, k: int = 4, rounds: i
 def holdout_training_run(spark: SparkSession, tables_dir: str, k: int = 50, patience: int = 10, most_rounds: int = 200) -> DataFrame:
     """Top-50 features, 64/16/20 split, positives tripled in training, holdout MCC at three thresholds."""
     t = tables(spark, tables_dir)
-    ranked = sel.rank_features(sel.mean_importance(importance_runs(spark.read.parquet(table_path(tables_dir, "importance_runs")))))
     allf = encoded_part_features(t).where("is_train")
-    available = set(_features_of(allf))
-    order = [r["feature"] for r in ranked.orderBy("position").select("feature").collect()]
-    chosen = [f for f in order if f in available and f not in (KEY, LABEL)][:k]
+    chosen = _most_important(spark, tables_dir, _features_of(allf), k)
     rows = holdout_split(allf.select(KEY, LABEL, *chosen))
     out_dir = work_dir(spark, "holdout_training_run")
     rows.select(KEY, "split").write.partitionBy("split").parquet(f"{out_dir}/splits")
@@ -190,6 +196,52 @@ def holdout_training_run(spark: SparkSession, tables_dir: str, k: int = 50, pati
     return result
 
 
+def resampled_scoring_run(spark: SparkSession, tables_dir: str, k: int = 50, patience: int = 10, most_rounds: int = 200,
+                          keep: float = 0.1, seed: int = 7, p: bt.BoostParams = bt.BoostParams(eta=0.023)) -> DataFrame:
+    """Test decisions of a model that trains with target-encoded values on all failures and a tenth of the other parts.
+
+    A fifth of the labelled parts teaches only the encodings, which are stored as a table and
+    then applied to all other parts.  Dropping negatives shifts the training scores, so the
+    threshold comes from validation parts, which keep their true share of failures.
+    """
+    t = tables(spark, tables_dir)
+    out_dir = work_dir(spark, "resampled_scoring_run")
+    every = encoded_part_features(t).join(numeric_ids(t).select(KEY), KEY, "left_semi")
+    chosen = _most_important(spark, tables_dir, _features_of(every), k)
+    categories = [c for c in t.columns("categorical", "test") if c.startswith("L1_S24_")]
+    timed = ["start_date", "start_date_id_diff", "start_date_id_diff_reverse", "L3_S30_start_date"]
+    sources = [F.col(c).alias(f"{c}_source") for c in timed] + [F.nullif(F.col(c), F.lit(0)).alias(f"{c}_source") for c in categories]
+    role = F.when(F.col("is_train"), F.when(F.col("split") == "holdout", "encode").otherwise(F.col("split"))).otherwise("test")
+    holdout_split(every, seed=seed).select(KEY, LABEL, role.alias("split"), *chosen, *sources).write.parquet(f"{out_dir}/features")
+    parts = spark.read.parquet(f"{out_dir}/features")
+    encoded = [f"{c}_source" for c in timed + categories]
+    cat.learn_targets(parts.where("split = 'encode'"), encoded).write.parquet(f"{out_dir}/encoder")
+    others = parts.where("split <> 'encode'")
+    codes = cat.apply_targets(others, encoded, spark.read.parquet(f"{out_dir}/encoder"))
+    model_parts = others.drop(*encoded).join(codes, KEY)
+    features = [*chosen, *(f"{c}_te" for c in encoded)]
+    train = downsample_negatives(model_parts.where("split = 'train'"), keep, seed + 2)
+    labelled = train.unionByName(model_parts.where("split = 'val'"))
+    parts.where("split = 'encode'").select(KEY, LABEL, "split").unionByName(labelled.select(KEY, LABEL, "split")).write.partitionBy(
+        "split").parquet(f"{out_dir}/splits")
+    vec = bt.sized(bt.assemble(labelled, features, keep=["split"]))
+    fm, best_round, _ = fit_settled(vec, features, p, f"{out_dir}/model", patience, most_rounds)
+    limit = best_round + 1
+    fm.score_limit(vec.where("split = 'val'"), limit).select(KEY, "label", F.col("probability").alias("score")).write.parquet(
+        f"{out_dir}/validation_scores")
+    vec.unpersist()
+    best = mt.best_threshold(mt.mcc_curve(spark.read.parquet(f"{out_dir}/validation_scores"))).first()
+    used = bt.split_counts(fm.nodes.where(F.col("tree") < limit))
+    record_run(spark, f"{out_dir}/runs", "resampled_scoring_run", used, p, best_round=best_round, best_mcc=best["mcc"],
+               best_threshold=best["threshold"], features=",".join(features), early_stop_rounds=patience, model_file=fm.path)
+    test = bt.assemble(model_parts.where("split = 'test'"), features, label=None)
+    fm.score_limit(test, limit).select(KEY, "probability").write.parquet(f"{out_dir}/probabilities")
+    scored = spark.read.parquet(f"{out_dir}/probabilities").select(KEY, "probability", F.lit(best["threshold"]).alias("threshold"))
+    decided = scored.withColumn("prediction", (F.col("probability") > F.col("threshold")).cast("int"))
+    decided.select(KEY, "prediction").write.parquet(f"{out_dir}/decisions")
+    return decided
+
+
 def shard_window_importance(spark: SparkSession, tables_dir: str, width: int = 6, step: int = 3, n: int = 24,
                             rounds: int = bt.BoostParams.rounds, parallelism: int | None = None) -> DataFrame:
     """Split-count importance of models trained on overlapping windows of consecutive shards."""
