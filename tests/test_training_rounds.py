@@ -113,6 +113,23 @@ def test_flow_goes_on_after_its_last_whole_stage(spark, data_root, tmp_out, monk
     assert storage.run_results_table(spark, f"{tmp_out}/runs").count() == 1
 
 
+def test_flow_finds_its_own_run_folder(spark, data_root, monkeypatch):
+    class Reached(Exception):
+        pass
+
+    folders = []
+
+    def stage(spark, run_dir, name, build, partition_by=None):
+        folders.append(run_dir)
+        raise Reached
+
+    monkeypatch.setattr(flows, "stage", stage)
+    for p in (bt.BoostParams(), bt.BoostParams(), bt.BoostParams(seed=1)):
+        with pytest.raises(Reached):
+            flows.train_and_predict(spark, os.path.join(data_root, "sf0.001"), p=p)
+    assert folders[0] == folders[1] != folders[2]
+
+
 def test_run_folder_follows_inputs_and_settings(spark, data_root):
     folders = [flows.run_folder(spark, os.path.join(data_root, size), "flow", seed=seed)
                for size, seed in (("sf0.001", 1), ("sf0.001", 1), ("sf0.001", 2), ("sf0.01", 1))]
