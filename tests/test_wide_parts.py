@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from partflow.jobs import models
 from partflow.models import boosting as bt
+from partflow.operators.joins import add_columns
 
 
 @pytest.fixture()
@@ -40,3 +41,10 @@ def test_early_stop_trains_no_more_rounds_than_it_needs(spark, parts_dir, monkey
     monkeypatch.setattr(models, "FIRST_TRY", 24)
     assert short == models.early_stop(spark, parts_dir, rounds=24, patience=1).orderBy("round").collect()
     assert tried[0] == 3 and len(short) <= stopped_after < 24
+
+
+def test_wide_tables_are_not_broadcast(spark, parts_dir):
+    one, two = (spark.read.parquet(f"{parts_dir}/train_{family}.parquet") for family in ("numeric", "categorical"))
+    joined = add_columns(one, two)
+    assert joined.count() == 400
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
