@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from partflow.jobs import models
+from partflow.jobs import flows, models
 from partflow.models import boosting as bt
 from partflow.operators.joins import add_columns
 
@@ -48,3 +48,9 @@ def test_wide_tables_are_not_broadcast(spark, parts_dir):
     joined = add_columns(one, two)
     assert joined.count() == 400
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_preview_sorts_only_the_rows_it_shows(spark, parts_dir):
+    shown = flows.preview_derived(spark, parts_dir, n=5)
+    assert [r["Id"] for r in shown.select("Id").collect()] == [0, 2, 4, 6, 8]
+    assert "<= 8)" in shown._jdf.queryExecution().optimizedPlan().toString()
