@@ -2,7 +2,10 @@
 
 import random
 
+import numpy as np
+
 from partflow.models import boosting as bt
+from partflow.models import histograms
 from partflow.operators.encoding import target_encode_loo
 from partflow.sources.io import parse_run_records
 
@@ -38,3 +41,25 @@ def test_scores_do_not_depend_on_shuffle_partitions(spark):
     assert scores[0] == scores[1]
     labels = {i: y for i, y, _, _ in rows}
     assert min(s for i, s in scores[0].items() if labels[i]) > max(s for i, s in scores[0].items() if not labels[i])
+
+
+def test_trees_split_the_few_values_of_a_sparse_column(spark):
+    draw = random.Random(4)
+    rows = [(i, draw.random() if i % 20 == 0 else None, 1.0) for i in range(6000)]
+    table = spark.createDataFrame([(i, int((a or 0) > 0.8), a, b) for i, a, b in rows], "Id long, Response int, a double, b double")
+    vec = bt.sized(bt.assemble(table, ["a", "b"]))
+    model = bt.fit(vec, bt.BoostParams(rounds=2, max_depth=2, colsample=1, subsample=1))
+    scores = {1: [], 0: []}
+    for r in model.transform(vec).collect():
+        scores[r["label"]].append(r["probability"][1])
+    assert sorted(scores[1])[len(scores[1]) // 10] > sorted(scores[0])[-20]
+
+
+def test_splits_follow_from_sums_without_the_usual_bin():
+    cuts = histograms.cuts_of(np.array([-9.0] * 90 + list(range(40))), 8)
+    assert len(cuts) <= 7 and cuts[0] < 0 and cuts[-1] > 30
+    assert list(histograms.cuts_of(np.array([1.0, 3.0, np.nan]), 8)) == [2.0]
+    # two columns with three bins: the rows that are not in a cell lie in the column's usual bin
+    sums = np.array([[0, 4, 0, 0, 0, 5, 10], [0, 4, 0, 0, 0, -1, 4.0]])
+    gain, column, cut, total, left = histograms.best_split(sums, np.array([0, 1]), np.array([True, True]), 1)
+    assert (column, cut, list(left)) == (1, 1, [5, 5]) and abs(gain - (5 + 1 / 5 - 16 / 10)) < 1e-9 and list(total) == [10, 4]
