@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from partflow.jobs import flows, models
+from partflow.jobs import flows, models, storage
 from partflow.models import boosting as bt
 from partflow.operators.joins import add_columns
+from partflow.sources import parts
 
 
 @pytest.fixture()
@@ -54,3 +55,13 @@ def test_preview_sorts_only_the_rows_it_shows(spark, parts_dir):
     shown = flows.preview_derived(spark, parts_dir, n=5)
     assert [r["Id"] for r in shown.select("Id").collect()] == [0, 2, 4, 6, 8]
     assert "<= 8)" in shown._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_shards_are_written_by_tasks_of_few_neighbouring_rows(spark, parts_dir, monkeypatch):
+    monkeypatch.setattr(parts, "TASK_ROWS", 20)
+    rows = storage._train_rows(parts.PartTables(spark, parts_dir))
+    held = rows.groupBy(F.spark_partition_id()).agg(F.min("Id").alias("first"), F.max("Id").alias("last"), F.count("*").alias("n")).orderBy("first").collect()
+    assert len(held) > 10 and max(r["n"] for r in held) < 60
+    assert all(a["last"] < b["first"] for a, b in zip(held, held[1:]))
+    found = {r["Id"]: r["shard"] for r in storage.shard_evenly(spark, parts_dir).collect()}
+    assert found == {2 * i: min(i // 16, 23) for i in range(400)}
