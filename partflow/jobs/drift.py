@@ -12,7 +12,7 @@ from partflow.functions.sqltext import ident, stack, text
 from partflow.jobs.common import tables
 from partflow.plans.ordering import ordered_scan
 from partflow.session import cut_lineage
-from partflow.sources.parts import FAMILIES, SPLITS, PartTables, distinct_wide_parts, table_name
+from partflow.sources.parts import FAMILIES, SPLITS, PartTables, distinct_wide_parts, table_name, wide_row_tasks
 
 
 def _value_counts(t: PartTables, family: str, columns: list[str]) -> DataFrame:
@@ -23,9 +23,10 @@ def _value_counts(t: PartTables, family: str, columns: list[str]) -> DataFrame:
     cell = "{}" if family == "categorical" else "nanvl({}, CAST(NULL AS DOUBLE))"
     cells = stack([(str(i), cell.format(ident(c))) for i, c in enumerate(columns)], ("place", "value"))
     rows = [
-        distinct_wide_parts(t.raw(family, split).selectExpr(KEY, *map(ident, columns))).selectExpr(
+        distinct_wide_parts(table.selectExpr(KEY, *map(ident, columns)).repartition(wide_row_tasks(table), KEY)).selectExpr(
             f"{split == 'train'} AS is_train", cells)
         for split in SPLITS
+        for table in [t.raw(family, split)]
     ]
     return reduce(DataFrame.unionByName, rows).groupBy("place", "value").agg(
         F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("test"))
