@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 
 from partflow.models import boosting as bt
 from partflow.models import histograms
@@ -63,3 +64,30 @@ def test_splits_follow_from_sums_without_the_usual_bin():
     sums = np.array([[0, 4, 0, 0, 0, 5, 10], [0, 4, 0, 0, 0, -1, 4.0]])
     gain, column, cut, total, left = histograms.best_split(sums, np.array([0, 1]), np.array([True, True]), 1)
     assert (column, cut, list(left)) == (1, 1, [5, 5]) and abs(gain - (5 + 1 / 5 - 16 / 10)) < 1e-9 and list(total) == [10, 4]
+
+
+def test_passes_over_small_training_input_take_one_task(spark):
+    draw = random.Random(4)
+    rows = [(float(a > 0.6), [a, draw.choice([0.0, 0.0, 1.0]), -1.0]) for a in (draw.random() for _ in range(600))]
+    vec = spark.createDataFrame(rows, "label double, values array<double>").select("label", array_to_vector("values").alias("features"))
+    p = bt.BoostParams(subsample=1.0, colsample=1.0, max_depth=3)
+    many, one = (histograms.Boosting(vec.repartition(n), p).grow(7) for n in (12, 1))
+    assert many.blocks.getNumPartitions() == 1
+    assert many.trees == one.trees and many.trees[0].rows[0] == 600
+    many.release()
+    one.release()
+
+
+def test_counts_by_node_match_each_cell():
+    draw = np.random.default_rng(5)
+    bins, usual = draw.integers(0, 3, (4, 5000)).astype(np.uint8), np.array([0, 1, 2, 0])
+    stored = (bins != usual[:, None]).T
+    block = histograms.Block(0, b"", np.zeros(5000), None, None, None, None, np.concatenate([[0], np.cumsum(stored.sum(1))]),
+                             (bins.T + 3 * np.arange(4))[stored], None)
+    node, value = draw.integers(0, 6, 5000), draw.integers(-9, 9, 5000).astype(float)
+    sums = np.zeros((5, 2, 13))
+    histograms.add_counts(block, node, [None, value], sums)
+    for n in range(5):
+        for q, values in enumerate((np.ones(5000), value)):
+            want = [values[(node == n) & (bins[c] == b) & (b != usual[c])].sum() for c in range(4) for b in range(3)]
+            assert sums[n, q].tolist() == [*want, values[node == n].sum()]
