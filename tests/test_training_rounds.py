@@ -138,3 +138,20 @@ def test_run_folder_follows_inputs_and_settings(spark, data_root):
 
 def test_shard_windows_use_the_base_model():
     assert inspect.signature(flows.shard_window_importance).parameters["rounds"].default == bt.BoostParams().rounds
+
+
+def test_models_share_packed_rows(spark):
+    vec = bt.sized(bt.assemble(table(spark), ["a", "b"], keep=["split"]))
+    settings = bt.BoostParams(eta=0.1, max_depth=2), bt.BoostParams(eta=0.1, max_depth=4)
+    packed = gr.pack(vec, settings[0])
+    for p in settings:
+        shared, own = packed.again(p), gr.pack(vec, p)
+        for model in (shared, own):
+            model.grow(7).count()
+        assert shared.grown.trees == own.grown.trees and len(own.grown.trees) == 7
+        shared.release()
+        own.release()
+    assert not packed.grown.trees
+    with pytest.raises(ValueError):
+        packed.again(settings[0].with_(seed=1))
+    packed.release()
