@@ -155,3 +155,11 @@ def test_models_share_packed_rows(spark):
     with pytest.raises(ValueError):
         packed.again(settings[0].with_(seed=1))
     packed.release()
+
+
+def test_packed_rows_are_kept_ready_to_read(spark):
+    packed = gr.pack(bt.sized(bt.assemble(table(spark), ["a", "b"], keep=["split"])), bt.BoostParams(max_depth=2))
+    assert packed.grown._stored.getStorageLevel().deserialized
+    packed.grow(7).count()
+    assert packed.grown._stored.getStorageLevel().deserialized
+    packed.release()
